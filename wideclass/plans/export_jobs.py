@@ -11,7 +11,7 @@ from wideclass.functions.columns import label_to_double as append_label
 from wideclass.operators.counts import label_distribution as count_by_target
 from wideclass.operators.features import assemble
 from wideclass.operators.profile import distinct_estimates, feature_profile as profile_columns, quantile_table
-from wideclass.plans.prepared import load_catalog, prepare_training, raw_training
+from wideclass.plans.prepared import CLEAN_TRAINING_CTE, load_catalog, prepare_training, raw_training
 from wideclass.session import new_run_dir, read_table
 from wideclass.sources.catalog_check import catalog_check
 from wideclass.sources.csv_stage import inferred_schema_table, stage_and_read_csv
@@ -109,3 +109,42 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, _ = raw_training(spark, data_dir)
     read_back = stage_and_read_csv(raw, new_run_dir(spark, "csv_scan"))
     return inferred_schema_table(spark, read_back)
+
+
+# Reference statements (DuckDB) of what the jobs above return.
+TRAIN_INGEST_SQL = f"WITH {CLEAN_TRAINING_CTE} SELECT ID, label, features FROM clean"
+TRAIN_QUARANTINE_SQL = (
+    f"WITH {CLEAN_TRAINING_CTE} SELECT ID, reason, CAST(n_rows AS BIGINT) AS n_rows FROM checked WHERE reason IS NOT NULL"
+)
+ROWS_PER_TARGET_SQL = (
+    "SELECT TARGET, CAST(count(*) AS BIGINT) AS n FROM satisfaction_train GROUP BY TARGET "
+    "ORDER BY n DESC, TARGET ASC NULLS LAST"
+)
+NEGATIVE_ROWS_SQL = "SELECT CAST(ID AS BIGINT) AS ID, TARGET FROM satisfaction_train WHERE TARGET = 0"
+LABEL_AS_DOUBLE_SQL = "SELECT CAST(ID AS BIGINT) AS ID, TARGET, CAST(TARGET AS DOUBLE) AS label FROM satisfaction_train"
+PREVIEW_ROWS_SQL = f"WITH {CLEAN_TRAINING_CTE} SELECT ID, label, features FROM clean ORDER BY ID LIMIT 20"
+
+
+def _feature_profile_sql() -> str:
+    from wideclass.schema import export_feature_columns
+
+    cols = export_feature_columns()
+    packed = ", ".join(f"CAST({c} AS DOUBLE)" for c in cols)
+    names = ", ".join(f"'{c}'" for c in cols)
+    return f"""WITH long AS (
+    SELECT CAST(generate_subscripts(f, 1) AS INTEGER) AS position, unnest(f) AS value
+    FROM (SELECT [{packed}] AS f FROM satisfaction_train)
+), names AS (
+    SELECT CAST(generate_subscripts(n, 1) AS INTEGER) AS position, unnest(n) AS column_name FROM (SELECT [{names}] AS n)
+)
+SELECT l.position, column_name,
+       CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(*) - count(value) AS BIGINT) AS n_null,
+       CAST(count(*) FILTER (WHERE value = 0) AS BIGINT) AS n_zero,
+       min(value) AS min, max(value) AS max, avg(value) AS mean,
+       CAST(count(DISTINCT value) AS BIGINT) AS n_distinct
+FROM long l JOIN names USING (position)
+GROUP BY l.position, column_name"""
+
+
+FEATURE_PROFILE_SQL = _feature_profile_sql()

@@ -16,7 +16,8 @@ from wideclass.operators.counts import class_counts as count_classes
 from wideclass.operators.counts import with_class_weights
 from wideclass.operators.metrics import exact_auc
 from wideclass.operators.split import assign_fold, split
-from wideclass.plans.prepared import Prepared, prepare_training
+from wideclass.functions.hashing import uniform_hash_sql as _u
+from wideclass.plans.prepared import CLEAN_TRAINING_CTE, Prepared, prepare_training
 from wideclass.plans.units import RIDGE_MAX_ITER, RIDGE_REG, RIDGE_TOL, fit_and_save, positive_probability, ridge_unit
 
 PCA_K = 300
@@ -228,3 +229,72 @@ def holdout_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_pos") + F.col("n_neg")).alias("n_test"),
         "auc",
     )
+
+
+# Reference statements (DuckDB) of what the jobs above return.
+
+SIDE_OF_ROWS_SQL = f"WITH {CLEAN_TRAINING_CTE} SELECT ID, side FROM sided"
+FOLD_OF_ROWS_SQL = (
+    f"WITH {CLEAN_TRAINING_CTE} SELECT ID, CAST(floor({_u('fold', 'ID')} * 3) AS INTEGER) AS fold "
+    "FROM sided WHERE side = 'train'"
+)
+TRAINING_CLASS_COUNTS_SQL = (
+    f"WITH {CLEAN_TRAINING_CTE} SELECT CAST(count(*) AS BIGINT) AS n_rows, "
+    "CAST(count(*) FILTER (WHERE label = 0) AS BIGINT) AS n_negative, "
+    "CAST(count(*) FILTER (WHERE label = 1) AS BIGINT) AS n_positive FROM sided WHERE side = 'train'"
+)
+BALANCING_RATIO_SQL = (
+    f"WITH {CLEAN_TRAINING_CTE}, c AS (SELECT count(*) AS n, count(*) FILTER (WHERE label = 0) AS neg "
+    "FROM sided WHERE side = 'train') "
+    "SELECT CAST(n AS BIGINT) AS n_rows, CAST(neg AS BIGINT) AS n_negative, (n - neg) / CAST(n AS DOUBLE) + 0.03e0 AS ratio FROM c"
+)
+CLASS_WEIGHTS_SQL = (
+    f"WITH {CLEAN_TRAINING_CTE}, c AS (SELECT (count(*) - count(*) FILTER (WHERE label = 0)) / CAST(count(*) AS DOUBLE) + 0.03e0 AS r "
+    "FROM sided WHERE side = 'train') "
+    "SELECT ID, label, CASE WHEN label = 0 THEN r ELSE 1 - r END AS class_weight FROM sided, c WHERE side = 'train'"
+)
+
+
+def _scaler_stats_sql() -> str:
+    from wideclass.schema import export_feature_columns
+
+    names = ", ".join(f"'{c}'" for c in export_feature_columns())
+    return f"""WITH {CLEAN_TRAINING_CTE}, long AS (
+    SELECT CAST(generate_subscripts(features, 1) AS INTEGER) AS position, unnest(features) AS value
+    FROM sided WHERE side = 'train'
+), names AS (
+    SELECT CAST(generate_subscripts(n, 1) AS INTEGER) AS position, unnest(n) AS column_name FROM (SELECT [{names}] AS n)
+)
+SELECT l.position, column_name, avg(value) AS mean, stddev_samp(value) AS std
+FROM long l JOIN names USING (position) GROUP BY l.position, column_name"""
+
+
+def _multinomial_nb_sql() -> str:
+    from wideclass.schema import export_feature_columns
+
+    cols = export_feature_columns()
+    slots = [i + 1 for i, c in enumerate(cols) if c.startswith(FLAG_CNT_PREFIXES)]
+    names = ", ".join(f"'{cols[i - 1]}'" for i in slots)
+    picked = ", ".join(f"features[{i}]" for i in slots)
+    d = len(slots)
+    return f"""WITH {CLEAN_TRAINING_CTE}, train AS (
+    SELECT label, [{picked}] AS x FROM sided WHERE side = 'train'
+), priors AS (
+    SELECT label, ln(count(*) + 1) - ln((SELECT count(*) FROM train) + 2) AS log_prob FROM train GROUP BY label
+), long AS (
+    SELECT label, CAST(generate_subscripts(x, 1) AS INTEGER) AS j, unnest(x) AS v FROM train
+), sums AS (
+    SELECT label, j, sum(v) AS s FROM long GROUP BY label, j
+), totals AS (
+    SELECT label, sum(s) AS total FROM sums GROUP BY label
+), names AS (
+    SELECT CAST(generate_subscripts(n, 1) AS INTEGER) AS j, unnest(n) AS term FROM (SELECT [{names}] AS n)
+)
+SELECT label, 'prior' AS term, log_prob FROM priors
+UNION ALL
+SELECT s.label, term, ln(s + 1) - ln(total + {d}) AS log_prob
+FROM sums s JOIN totals t USING (label) JOIN names USING (j)"""
+
+
+SCALER_STATS_SQL = _scaler_stats_sql()
+MULTINOMIAL_NB_SQL = _multinomial_nb_sql()

@@ -65,9 +65,13 @@ def prepare_training(spark: SparkSession, data_dir: str, job: str) -> Prepared:
     require_conforming("satisfaction_train", raw, expected_training_schema(catalog))
     names = catalog_features(catalog)
     run_dir = new_run_dir(spark, job)
-    checked = write_table(checked_ids(raw, names), os.path.join(run_dir, "checked_ids"))
-    clean = write_table(clean_rows(checked), os.path.join(run_dir, "clean_train"))
-    quarantine = write_table(quarantined_rows(checked), os.path.join(run_dir, "train_quarantine"))
+    checked = checked_ids(raw, names).withColumn(
+        "status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    )
+    # One write: the clean table and the quarantine table are its two partitions.
+    table = write_table(checked, os.path.join(run_dir, "training_table"), partition_by=["status"])
+    clean = clean_rows(table.where(F.col("status") == "clean"))
+    quarantine = quarantined_rows(table.where(F.col("status") == "quarantine"))
     return Prepared(spark, data_dir, run_dir, names, clean, quarantine)
 
 
@@ -81,3 +85,36 @@ def raw_training(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[st
 
 def label_as_double(df: DataFrame) -> DataFrame:
     return df.withColumn("label", F.col("label").cast("double"))
+
+
+def _clean_training_cte() -> str:
+    from wideclass.functions.hashing import uniform_hash_sql
+    from wideclass.schema import export_feature_columns
+
+    packed = ", ".join(f"CAST({c} AS DOUBLE)" for c in export_feature_columns())
+    return f"""packed AS (
+    SELECT CAST(ID AS BIGINT) AS ID, CAST(TARGET AS INTEGER) AS TARGET, [{packed}] AS features
+    FROM satisfaction_train
+), distinct_rows AS (
+    SELECT DISTINCT ID, TARGET, features FROM packed
+), per_id AS (
+    SELECT ID, count(*) AS n_rows, any_value(TARGET) AS TARGET, any_value(features) AS features
+    FROM distinct_rows GROUP BY ID
+), checked AS (
+    SELECT ID, n_rows, TARGET, features,
+           CASE WHEN n_rows > 1 THEN 'conflict'
+                WHEN TARGET IS NULL OR TARGET NOT IN (0, 1) THEN 'bad_label'
+                WHEN len(list_filter(features, lambda x: x IS NULL)) > 0 THEN 'null_feature'
+           END AS reason
+    FROM per_id
+), clean AS (
+    SELECT ID, CAST(TARGET AS DOUBLE) AS label, features FROM checked WHERE reason IS NULL
+), sided AS (
+    SELECT ID, label, features,
+           CASE WHEN {uniform_hash_sql('split', 'ID')} < 0.6e0 THEN 'train' ELSE 'test' END AS side
+    FROM clean
+)"""
+
+
+# DuckDB common table expressions for the checked, clean and 60/40-sided training rows.
+CLEAN_TRAINING_CTE = _clean_training_cte()
