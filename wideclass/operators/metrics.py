@@ -67,10 +67,19 @@ def score_label_counts(scored: DataFrame, score: Column | str, label: str, group
 def _bucketed(counts: DataFrame, n_buckets: int | None) -> DataFrame:
     """Append ``bucket``: ordered ranges of score holding similar numbers of rows."""
     n_buckets = n_buckets or default_buckets(counts)
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    edges = sorted(set(v for v in counts.approxQuantile("score", probs, 1.0 / (4 * n_buckets)) if not math.isnan(v)))
-    splits = [-math.inf] + [e for e in edges if math.isfinite(e)] + [math.inf]
-    return Bucketizer(splits=splits, inputCol="score", outputCol="bucket", handleInvalid="keep").transform(counts)
+    return Bucketizer(
+        splits=quantile_splits(counts, "score", n_buckets), inputCol="score", outputCol="bucket", handleInvalid="keep"
+    ).transform(counts)
+
+
+def quantile_splits(df: DataFrame, col: str, n: int) -> list[float]:
+    """Bucketizer splits cutting ``col`` into at most ``n`` ranges of similar row counts."""
+    edges = []
+    if n > 1:
+        probs = [i / n for i in range(1, n)]
+        edges = sorted(set(v for v in df.approxQuantile(col, probs, 1.0 / (4 * n)) if math.isfinite(v)))
+    # A bucketizer needs at least two ranges; an extra cut at 0 changes nothing else.
+    return [-math.inf] + (edges or [0.0]) + [math.inf]
 
 
 def _with_running_sums(counts: DataFrame, groups: list[str], n_buckets: int | None) -> tuple[DataFrame, DataFrame]:
@@ -170,9 +179,7 @@ def binned_auc(scored: DataFrame, score: Column | str, label: str = "label", n_b
         .where(F.col("score").isNotNull() & F.col("_label").isin(0.0, 1.0))
         .checkpoint()
     )
-    probs = [i / n_bins for i in range(1, n_bins)]
-    edges = sorted(set(v for v in pairs.approxQuantile("score", probs, 1.0 / (4 * n_bins)) if not math.isnan(v)))
-    splits = [-math.inf] + [e for e in edges if math.isfinite(e)] + [math.inf]
+    splits = quantile_splits(pairs, "score", n_bins)
     binned = Bucketizer(splits=splits, inputCol="score", outputCol="bin", handleInvalid="keep").transform(pairs)
     per_bin = binned.groupBy("bin").agg(
         F.count_if(F.col("_label") == 1.0).alias("pos"), F.count_if(F.col("_label") == 0.0).alias("neg")

@@ -128,5 +128,5 @@ def dense_values(indices: Column, values: Column, width: Column) -> Column:
             F.array(v),
         ),
     )
-    last = F.coalesce(F.element_at(indices, -1), F.lit(-1))
+    last = F.coalesce(F.try_element_at(indices, F.lit(-1)), F.lit(-1))
     return F.concat(F.flatten(runs), F.array_repeat(F.lit(0.0), (width - last - 1).cast("int")))
