@@ -39,10 +39,23 @@ def sql_rows(con, sql: str, places: int = 6) -> list[tuple]:
     return sorted((tuple(norm(x, places) for x in r) for r in con.execute(sql).fetchall()), key=repr)
 
 
-def assert_same_rows(df, con, sql: str, places: int = 6) -> None:
+def close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same_rows(df, con, sql: str, places: int = 6, rel: float = 1e-9) -> None:
+    """Same rows, doubles equal to 6 places or within ``rel`` of each other.
+
+    The relative bound covers values near 1e10, where doubles summed in a
+    different order differ beyond the sixth decimal.
+    """
     got, want = rows_of(df, places), sql_rows(con, sql, places)
     assert len(got) == len(want), (len(got), len(want))
-    mismatched = [(g, w) for g, w in zip(got, want) if g != w]
+    mismatched = [(g, w) for g, w in zip(got, want) if not close(g, w, rel)]
     assert not mismatched, mismatched[:3]
 
 

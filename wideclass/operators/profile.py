@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
+# 30 integer digits hold sums of 1e10-sized values over 1e20 rows.
+EXACT_SUM_TYPE = "decimal(38,8)"
 
 
 def long_form(df: DataFrame, feature_cols: list[str]) -> DataFrame:
@@ -49,7 +51,12 @@ def feature_profile(raw: DataFrame, feature_cols: list[str]) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("value") == 0, F.col("n"))), F.lit(0)).cast("bigint").alias("n_zero"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
-        (F.sum(F.col("value") * F.col("n")) / F.sum(F.when(F.col("value").isNotNull(), F.col("n")))).alias("mean"),
+        # Exact decimal sums keep the mean independent of summation order,
+        # which matters next to sentinels of 1e10.
+        (
+            F.sum(F.col("value").cast(EXACT_SUM_TYPE) * F.col("n"))
+            / F.sum(F.when(F.col("value").isNotNull(), F.col("n")))
+        ).cast("double").alias("mean"),
         F.count("value").cast("bigint").alias("n_distinct"),
     )
     return per_feature.join(_names(raw, feature_cols), "position").select(

@@ -141,7 +141,7 @@ SELECT l.position, column_name,
        CAST(count(*) AS BIGINT) AS n_rows,
        CAST(count(*) - count(value) AS BIGINT) AS n_null,
        CAST(count(*) FILTER (WHERE value = 0) AS BIGINT) AS n_zero,
-       min(value) AS min, max(value) AS max, avg(value) AS mean,
+       min(value) AS min, max(value) AS max, CAST(avg(CAST(value AS DECIMAL(38, 8))) AS DOUBLE) AS mean,
        CAST(count(DISTINCT value) AS BIGINT) AS n_distinct
 FROM long l JOIN names USING (position)
 GROUP BY l.position, column_name"""

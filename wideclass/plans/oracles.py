@@ -25,7 +25,6 @@ def statements() -> dict[str, str]:
         "class_counts": model_jobs.TRAINING_CLASS_COUNTS_SQL,
         "balancing_ratio": model_jobs.BALANCING_RATIO_SQL,
         "class_weights": model_jobs.CLASS_WEIGHTS_SQL,
-        "scaler_stats": model_jobs.SCALER_STATS_SQL,
         "naive_bayes_multinomial": model_jobs.MULTINOMIAL_NB_SQL,
         "prediction_label_pairs": metric_jobs.PREDICTION_PAIRS_SQL,
         "auc_from_scores": metric_jobs.AGE_AUC_SQL,
@@ -39,3 +38,12 @@ def statements() -> dict[str, str]:
         "feedback_monthly_counts": feed_jobs.MONTHLY_LABEL_COUNTS_SQL,
         "stream_feedback_counts": feed_jobs.MONTHLY_LABEL_COUNTS_SQL,
     }
+
+
+def tolerant_statements() -> dict[str, str]:
+    """Statements that agree with their job only within a relative 1e-9.
+
+    Spark's scaler accumulates moments in its own order, so deviations near
+    1e8 differ from DuckDB's in the last digits.
+    """
+    return {"scaler_stats": model_jobs.SCALER_STATS_SQL}
