@@ -18,9 +18,13 @@ log = logging.getLogger(__name__)
 def scan_lines(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
     """(parsed valid lines with width, quarantined lines), both written to shared storage."""
     run_dir = new_run_dir(spark, job)
-    checked = sl.checked_lines(read_table(spark, data_dir, "sparse_lines"))
-    quarantine = write_table(sl.quarantine(checked), f"{run_dir}/libsvm_quarantine")
-    parsed = write_table(sl.with_width(sl.parsed_lines(checked)), f"{run_dir}/libsvm_lines")
+    checked = sl.checked_lines(read_table(spark, data_dir, "sparse_lines")).withColumn(
+        "status", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
+    )
+    # One parse, one write: valid lines and the quarantine are two partitions.
+    table = write_table(checked, f"{run_dir}/sparse_lines_checked", partition_by=["status"])
+    quarantine = sl.quarantine(table.where(F.col("status") == "quarantine"))
+    parsed = sl.with_width(sl.parsed_lines(table.where(F.col("status") == "valid")))
     return parsed, quarantine
 
 

@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 # bare fraction), optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INDEX_PATTERN = r"^\+?[0-9]+$"
+_NUM = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+# A whole well-formed line: label, then white-space separated index:value
+# entries. Possessive quantifiers keep the match linear in the line length.
+LINE_PATTERN = rf"^{_NUM}(?:[ \t]++\+?[0-9]++:{_NUM})*+$"
 MAX_INDEX = 2147483647
 
 REASONS = ["empty", "comment", "bad_label", "bad_entry", "bad_index", "unsorted_index"]
@@ -65,16 +69,23 @@ def reason(tok: DataFrame) -> Column:
             & F.coalesce(_index_text(e).cast("bigint").between(1, MAX_INDEX), F.lit(False))
         ),
     )
-    idx = F.transform(entries, lambda e: _index_text(e).cast("bigint"))
+    idx = F.transform(entries, lambda e: F.when(F.length(_index_text(e)) <= 10, _index_text(e).cast("bigint")))
     n = F.size(idx)
     unsorted = F.exists(
         F.zip_with(F.slice(idx, 2, F.greatest(n - 1, F.lit(0))), F.slice(idx, 1, F.greatest(n - 1, F.lit(0))), lambda a, b: a <= b),
         lambda x: x,
     )
+    # Lines matching the whole-line pattern skip the per-entry rules; only
+    # their index range and order are left to check.
+    idx_out_of_range = F.exists(idx, lambda i: i.isNull() | (i < 1) | (i > MAX_INDEX))
     return (
         F.when(text == "", F.lit("empty"))
         .when(text.startswith("#"), F.lit("comment"))
         .when(~label_ok, F.lit("bad_label"))
+        .when(
+            text.rlike(LINE_PATTERN),
+            F.when(idx_out_of_range, F.lit("bad_index")).when(unsorted, F.lit("unsorted_index")),
+        )
         .when(bad_entry, F.lit("bad_entry"))
         .when(bad_index, F.lit("bad_index"))
         .when(unsorted, F.lit("unsorted_index"))
@@ -82,20 +93,27 @@ def reason(tok: DataFrame) -> Column:
 
 
 def checked_lines(lines: DataFrame) -> DataFrame:
-    """Every line with ``reason`` (null when valid) and its parsed parts."""
+    """Every line with ``reason`` (null when valid) and, for valid lines,
+    ``label``, ``indices`` (0-based) and ``values``, from one projection."""
     tok = tokenised(lines)
-    return tok.withColumn("reason", reason(tok))
+    valid = F.col("reason").isNull()
+    return (
+        tok.withColumn("reason", reason(tok))
+        .select(
+            "line_id",
+            "file_name",
+            "line_no",
+            "reason",
+            F.when(valid, F.col("_tokens")[0].cast("double")).alias("label"),
+            F.when(valid, F.transform("_entries", lambda e: (_index_text(e).cast("int") - 1))).alias("indices"),
+            F.when(valid, F.transform("_entries", lambda e: _value_text(e).cast("double"))).alias("values"),
+        )
+    )
 
 
 def parsed_lines(checked: DataFrame) -> DataFrame:
     """Valid lines as ``line_id, label, indices, values`` (0-based indices)."""
-    valid = checked.where(F.col("reason").isNull())
-    return valid.select(
-        "line_id",
-        F.col("_tokens")[0].cast("double").alias("label"),
-        F.transform("_entries", lambda e: (_index_text(e).cast("int") - 1)).alias("indices"),
-        F.transform("_entries", lambda e: _value_text(e).cast("double")).alias("values"),
-    )
+    return checked.where(F.col("reason").isNull()).select("line_id", "label", "indices", "values")
 
 
 def with_width(parsed: DataFrame) -> DataFrame:
