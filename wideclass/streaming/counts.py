@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wideclass.sources.feedback import LABEL_KEY, normalised_source
+from wideclass.sources.feedback import LABEL_KEY
 from wideclass.streaming.changelog import latest_per_key, read_log, write_batch
 
 CLASS_COUNT_SCHEMA = T.StructType([T.StructField("TARGET", T.IntegerType()), T.StructField("n", T.LongType())])
@@ -49,59 +49,103 @@ def current_class_counts(spark: SparkSession, log_dir: str) -> DataFrame:
     return latest_per_key(read_log(spark, log_dir, CLASS_COUNT_SCHEMA), ["TARGET"]).select("TARGET", "n")
 
 
-def verdicts(stream: DataFrame) -> DataFrame:
-    """Streaming current verdict per key, with ``deleted`` when the latest verdicts disagree."""
-    rows = stream.dropDuplicates(["feedback_id"]).where(F.col("TARGET").isNotNull())
-    rows = rows.select("feedback_id", *LABEL_KEY, "TARGET", "labelled_at", normalised_source(F.col("source")).alias("source"))
-    per_key = rows.groupBy(*LABEL_KEY).agg(
-        F.max(F.struct("labelled_at", "TARGET")).alias("hi"),
-        F.max(F.struct("labelled_at", (-F.col("TARGET")).alias("neg_target"))).alias("lo"),
+VERDICT_STATE = "labelled_us long, hi int, lo int, counted int"
+VERDICT_CHANGE = "ID long, snapshot_at timestamp, old_target int, new_target int"
+NO_VERDICT = -1
+
+
+def verdict_stream(stream: DataFrame) -> DataFrame:
+    """Per-key verdict changes of a feedback stream; repeated ``feedback_id`` count once."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    # Defined here so that the function travels with the task by value and
+    # Python workers need no copy of this package.
+    def verdict_changes(key, batches, state):
+        """Fold one key's new verdicts into its state; emit (old, new) when the counted verdict changes.
+
+        State: the latest ``labelled_at`` seen, the highest and lowest target at
+        that time, and the verdict currently counted (``-1`` for none). Disagreeing
+        targets at the latest time leave the key without a verdict.
+        """
+        import pandas as pd
+
+        rows = pd.concat(list(batches))
+        t = int(rows["labelled_us"].max())
+        at_t = rows.loc[rows["labelled_us"] == t, "TARGET"]
+        hi, lo = int(at_t.max()), int(at_t.min())
+        counted = no_verdict
+        if state.exists:
+            t0, hi0, lo0, counted = state.get
+            if t0 > t:
+                t, hi, lo = t0, hi0, lo0
+            elif t0 == t:
+                hi, lo = max(hi, hi0), min(lo, lo0)
+        verdict = hi if hi == lo else no_verdict
+        state.update((t, hi, lo, verdict))
+        if verdict != counted:
+            yield pd.DataFrame(
+                {
+                    "ID": [key[0]],
+                    "snapshot_at": [key[1]],
+                    "old_target": pd.array([None if counted == no_verdict else counted], dtype="Int32"),
+                    "new_target": pd.array([None if verdict == no_verdict else verdict], dtype="Int32"),
+                }
+            )
+
+    no_verdict = NO_VERDICT
+    rows = (
+        stream.dropDuplicates(["feedback_id"])
+        .where(F.col("TARGET").isNotNull())
+        .select(*LABEL_KEY, F.col("TARGET").cast("int").alias("TARGET"), F.unix_micros("labelled_at").alias("labelled_us"))
     )
-    return per_key.select(
-        *LABEL_KEY,
-        F.col("hi.TARGET").alias("TARGET"),
-        (F.col("hi.TARGET") != -F.col("lo.neg_target")).alias("deleted"),
+    return rows.groupBy(*LABEL_KEY).applyInPandasWithState(
+        verdict_changes, VERDICT_CHANGE, VERDICT_STATE, "update", GroupStateTimeout.NoTimeout
     )
 
 
 def start_feedback_counts(stream: DataFrame, feed_keys: DataFrame, root: str, checkpoint_dir: str):
     """Maintain monthly label counts, retracting a key's old verdict when it changes.
 
-    Each batch looks up the previous verdict of the keys it changed (from
-    batches before it, so a replay computes the same deltas), writes the new
-    verdicts, and writes count deltas: minus the old verdict, plus the new.
+    The per-key state store knows the verdict each key currently counts, so a
+    batch needs only its own changes: minus the old verdict, plus the new.
+    The delivered keys of the feed are written once and joined to each batch
+    to mark orphans.
     """
+    from wideclass.session import write_table
+
+    delivered = write_table(
+        feed_keys.select(*LABEL_KEY).distinct().withColumn("_delivered", F.lit(True)), os.path.join(root, "feed_keys")
+    )
     verdict_log = os.path.join(root, "verdicts")
     delta_log = os.path.join(root, "monthly_deltas")
-    delivered = feed_keys.select(*LABEL_KEY).distinct().withColumn("_delivered", F.lit(True))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new = batch.join(delivered, LABEL_KEY, "left").select(
-            *LABEL_KEY, "TARGET", F.col("_delivered").isNull().alias("orphan"), "deleted"
-        )
-        new = new.persist()
-        previous = latest_per_key(read_log(spark, verdict_log, VERDICT_SCHEMA).where(F.col("batch_id") < batch_id), LABEL_KEY)
-        old = previous.join(new.select(*LABEL_KEY), LABEL_KEY, "left_semi")
+        changes = batch.join(delivered, LABEL_KEY, "left").withColumn("orphan", F.col("_delivered").isNull()).persist()
 
-        def contribution(df: DataFrame, sign: int) -> DataFrame:
-            live = df.where(~F.col("deleted"))
+        def contribution(target: str, sign: int) -> DataFrame:
+            live = changes.where(F.col(target).isNotNull())
             return live.select(
                 "snapshot_at",
                 F.lit(sign).cast("long").alias("d_labels"),
-                (F.when(F.col("TARGET") == 1, sign).otherwise(0)).cast("long").alias("d_positive"),
-                (F.when(F.col("orphan"), sign).otherwise(0)).cast("long").alias("d_orphan"),
+                F.when(F.col(target) == 1, sign).otherwise(0).cast("long").alias("d_positive"),
+                F.when(F.col("orphan"), sign).otherwise(0).cast("long").alias("d_orphan"),
             )
 
-        deltas = contribution(old, -1).unionByName(contribution(new, 1)).groupBy("snapshot_at").agg(
+        deltas = contribution("old_target", -1).unionByName(contribution("new_target", 1)).groupBy("snapshot_at").agg(
             F.sum("d_labels").alias("d_labels"), F.sum("d_positive").alias("d_positive"), F.sum("d_orphan").alias("d_orphan")
         )
         write_batch(deltas, delta_log, batch_id)
-        write_batch(new, verdict_log, batch_id)
-        new.unpersist()
+        write_batch(
+            changes.select(
+                *LABEL_KEY, F.col("new_target").alias("TARGET"), "orphan", F.col("new_target").isNull().alias("deleted")
+            ),
+            verdict_log,
+            batch_id,
+        )
+        changes.unpersist()
 
     return (
-        verdicts(stream)
+        verdict_stream(stream)
         .writeStream.outputMode("update")
         .foreachBatch(sink)
         .option("checkpointLocation", checkpoint_dir)
@@ -110,6 +154,12 @@ def start_feedback_counts(stream: DataFrame, feed_keys: DataFrame, root: str, ch
     )
 
 
+def current_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """The current label table: the newest verdict of every key that has one."""
+    latest = latest_per_key(read_log(spark, os.path.join(root, "verdicts"), VERDICT_SCHEMA), LABEL_KEY)
+    return latest.where(~F.col("deleted")).select(*LABEL_KEY, "TARGET", "orphan")
+
+
 def current_monthly_counts(spark: SparkSession, root: str) -> DataFrame:
     """Monthly counts as the sum of all deltas; months that fell to zero drop out."""
     deltas = read_log(spark, os.path.join(root, "monthly_deltas"), DELTA_SCHEMA)
