@@ -35,6 +35,7 @@ def statements() -> dict[str, str]:
         "score_feed_ingest": feed_jobs.CLEAN_FEED_SQL,
         "score_feed_stream_ingest": feed_jobs.CLEAN_FEED_SQL,
         "feedback_label_merge": feed_jobs.MERGED_LABELS_SQL,
+        "training_set_refresh": feed_jobs.REFRESHED_TRAINING_SQL,
         "feedback_monthly_counts": feed_jobs.MONTHLY_LABEL_COUNTS_SQL,
         "stream_feedback_counts": feed_jobs.MONTHLY_LABEL_COUNTS_SQL,
     }
