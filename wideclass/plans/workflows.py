@@ -157,3 +157,27 @@ def pca_logistic_workflow(spark: SparkSession, data_dir: str, k: int = 300, weig
         ("test_auc", test_auc),
     ]
     return spark.createDataFrame(rows, METRIC_SCHEMA)
+
+
+def class_weight_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout AUC of the ridge unit fitted without and with the class weights.
+
+    Both fits share one 60/40 split; the weights follow the balancing rule
+    (ratio for negatives, one minus it for positives) computed on the
+    training side. This is the comparison the weighting experiments made.
+    """
+    from wideclass.operators.split import split
+    from wideclass.plans.units import ridge_unit
+
+    prep = prepare_training(spark, data_dir, "class_weight_effect")
+    train, test = split(prep.clean, 0.6)
+    weighted = write_table(with_class_weights(train, balancing_ratio(train)), prep.path("weighted_train"))
+    n_train = weighted.count()
+
+    def one(name: str):
+        unit = ridge_unit(weight_col="class_weight" if name == "weighted" else None)
+        n_pos, n_neg, auc = tuning.holdout_auc(unit.fit(weighted), test)
+        return name, n_train, n_pos + n_neg, auc
+
+    rows = tuning.run_parallel([lambda n=n: one(n) for n in ("unweighted", "weighted")], parallelism=2)
+    return spark.createDataFrame(rows, HOLDOUT_SCHEMA)
