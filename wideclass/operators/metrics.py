@@ -30,13 +30,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_BUCKETS = 4096
+from wideclass.session import shared_root
 
+MAX_BUCKETS = 10000
+ROWS_PER_BUCKET = 2_000_000
 
-def default_buckets(df: DataFrame) -> int:
-    """Buckets for the running sums: four per shuffle partition, within [16, 4096]."""
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(16, min(MAX_BUCKETS, 4 * parts))
+
+def default_buckets(counts: DataFrame) -> int:
+    """Buckets for the running sums of a distinct-score table.
+
+    Four per shuffle partition, and enough that no bucket's sorted window
+    holds more than about two million distinct scores; at least 16, at most
+    10,000. Counting the checkpointed table is a cheap scan.
+    """
+    parts = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    by_size = -(-counts.count() // ROWS_PER_BUCKET)
+    return max(16, min(MAX_BUCKETS, max(4 * parts, by_size)))
 
 
 def score_of(col: str, slot: int | None = None) -> Column:
@@ -64,6 +73,12 @@ def score_label_counts(scored: DataFrame, score: Column | str, label: str, group
     )
 
 
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's shared checkpoint folder and cut its lineage."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def _bucketed(counts: DataFrame, n_buckets: int | None) -> DataFrame:
     """Append ``bucket``: ordered ranges of score holding similar numbers of rows."""
     n_buckets = n_buckets or default_buckets(counts)
@@ -77,7 +92,8 @@ def quantile_splits(df: DataFrame, col: str, n: int) -> list[float]:
     edges = []
     if n > 1:
         probs = [i / n for i in range(1, n)]
-        edges = sorted(set(v for v in df.approxQuantile(col, probs, 1.0 / (4 * n)) if math.isfinite(v)))
+        # Rank error of a quarter bucket keeps bucket sizes within about 50%.
+        edges = sorted(set(v for v in df.approxQuantile(col, probs, max(1.0 / (4 * n), 2.5e-5)) if math.isfinite(v)))
     # A bucketizer needs at least two ranges; an extra cut at 0 changes nothing else.
     return [-math.inf] + (edges or [0.0]) + [math.inf]
 
@@ -125,7 +141,7 @@ def exact_auc(
     ``groups..., n_pos, n_neg, auc``; ``auc`` is null when a class is absent.
     """
     groups = list(groups)
-    counts = score_label_counts(scored, score, label, groups).checkpoint()
+    counts = _checkpointed(score_label_counts(scored, score, label, groups))
     _, buckets = _with_running_sums(counts, groups, n_buckets)
     per_group = buckets.groupBy(*groups).agg(
         F.sum("bpos").cast("bigint").alias("n_pos"),
@@ -149,7 +165,7 @@ def roc_curve(scored: DataFrame, score: Column | str, label: str = "label", n_bu
     ``fpr``/``tpr`` count rows scored at or above the threshold. No rows when
     a class is absent.
     """
-    counts = score_label_counts(scored, score, label).checkpoint()
+    counts = _checkpointed(score_label_counts(scored, score, label))
     rows, buckets = _with_running_sums(counts, [], n_buckets)
     totals = buckets.agg(F.sum("bpos").alias("P"), F.sum("bneg").alias("N"))
     # ``buckets`` holds at most n_buckets rows, and ``totals`` one.
@@ -174,10 +190,10 @@ def binned_auc(scored: DataFrame, score: Column | str, label: str = "label", n_b
     One row: ``n_pos, n_neg, auc``.
     """
     score = F.col(score) if isinstance(score, str) else score
-    pairs = (
-        scored.select(score.alias("score"), F.col(label).cast("double").alias("_label"))
-        .where(F.col("score").isNotNull() & F.col("_label").isin(0.0, 1.0))
-        .checkpoint()
+    pairs = _checkpointed(
+        scored.select(score.alias("score"), F.col(label).cast("double").alias("_label")).where(
+            F.col("score").isNotNull() & F.col("_label").isin(0.0, 1.0)
+        )
     )
     splits = quantile_splits(pairs, "score", n_bins)
     binned = Bucketizer(splits=splits, inputCol="score", outputCol="bin", handleInvalid="keep").transform(pairs)
