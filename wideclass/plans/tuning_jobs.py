@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 from wideclass.functions.hashing import uniform_hash
 from wideclass.operators import features as feat
 from wideclass.operators import models
-from wideclass.operators.metrics import exact_auc
-from wideclass.operators.split import assign_fold, split
 from wideclass.plans import tuning
 from wideclass.plans.prepared import Prepared, prepare_training
-from wideclass.plans.units import CHECKED_IN_REG, positive_probability, ridge_unit, standardised_pipeline
+from wideclass.plans.units import CHECKED_IN_REG, ridge_unit, standardised_pipeline
 
 TUNED_RATIO = 0.7
 TVS_RATIO = 0.75

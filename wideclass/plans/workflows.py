@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wideclass.operators import features as feat
 from wideclass.operators import metrics, models
 from wideclass.operators.counts import balancing_ratio, with_class_weights
-from wideclass.operators.split import assign_fold, assign_side
+from wideclass.operators.split import assign_fold
 from wideclass.plans import tuning
 from wideclass.plans.prepared import Prepared, prepare_training
 from wideclass.plans.tuning_jobs import TUNED_RATIO, _winner_model, projected_sides
