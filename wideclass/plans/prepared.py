@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wideclass.operators.features import with_vector
 from wideclass.operators.split import assign_fold, assign_side, split
-from wideclass.schema import catalog_features
+from wideclass.schema import catalog_features, catalog_layout
 from wideclass.session import new_run_dir, read_table, write_table
 from wideclass.sources.catalog_check import expected_training_schema, require_conforming
 from wideclass.sources.training_export import checked_ids, clean_rows, quarantined_rows
@@ -60,10 +60,10 @@ def prepare_training(spark: SparkSession, data_dir: str, job: str) -> Prepared:
 
     Raises ``SchemaMismatch`` when the export does not match the catalog.
     """
-    catalog = load_catalog(spark, data_dir)
+    layout = catalog_layout(load_catalog(spark, data_dir))
     raw = read_table(spark, data_dir, "satisfaction_train")
-    require_conforming("satisfaction_train", raw, expected_training_schema(catalog))
-    names = catalog_features(catalog)
+    require_conforming("satisfaction_train", raw, expected_training_schema(layout))
+    names = catalog_features(layout)
     run_dir = new_run_dir(spark, job)
     checked = checked_ids(raw, names).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
@@ -77,10 +77,10 @@ def prepare_training(spark: SparkSession, data_dir: str, job: str) -> Prepared:
 
 def raw_training(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     """The raw export (schema-checked) and its feature names."""
-    catalog = load_catalog(spark, data_dir)
+    layout = catalog_layout(load_catalog(spark, data_dir))
     raw = read_table(spark, data_dir, "satisfaction_train")
-    require_conforming("satisfaction_train", raw, expected_training_schema(catalog))
-    return raw, catalog_features(catalog)
+    require_conforming("satisfaction_train", raw, expected_training_schema(layout))
+    return raw, catalog_features(layout)
 
 
 def label_as_double(df: DataFrame) -> DataFrame:

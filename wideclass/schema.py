@@ -60,6 +60,9 @@ def catalog_layout(catalog: DataFrame) -> list[tuple[str, int, str, str]]:
     return [(r.column_name, int(r.position), r.role, r.declared_type) for r in rows]
 
 
-def catalog_features(catalog: DataFrame) -> list[str]:
-    """Feature column names of the catalog, in position order."""
-    return [name for name, _, role, _ in catalog_layout(catalog) if role == "feature"]
+Layout = list[tuple[str, int, str, str]]
+
+
+def catalog_features(layout: Layout) -> list[str]:
+    """Feature column names of a catalog layout, in position order."""
+    return [name for name, _, role, _ in layout if role == "feature"]

@@ -36,14 +36,13 @@ def type_name(dtype: T.DataType) -> str:
     return _TYPE_NAMES.get(type(dtype), dtype.simpleString())
 
 
-def expected_training_schema(catalog: DataFrame) -> list[tuple[str, str]]:
-    """Columns of the training export: the catalog in position order."""
-    return [(name, dtype) for name, _, _, dtype in catalog_layout(catalog)]
+def expected_training_schema(layout) -> list[tuple[str, str]]:
+    """Columns of the training export: the catalog layout in position order."""
+    return [(name, dtype) for name, _, _, dtype in layout]
 
 
-def expected_scoring_schema(catalog: DataFrame) -> list[tuple[str, str]]:
+def expected_scoring_schema(layout) -> list[tuple[str, str]]:
     """Columns of the scoring feed: key, two timestamps, then the features."""
-    layout = catalog_layout(catalog)
     id_rows = [(n, d) for n, _, role, d in layout if role == "id"]
     features = [(n, d) for n, _, role, d in layout if role == "feature"]
     return id_rows + [("snapshot_at", "timestamp"), ("received_at", "timestamp")] + features
@@ -82,8 +81,9 @@ def catalog_check(spark: SparkSession, catalog: DataFrame, tables: dict[str, tup
     per column) are read, so the result is built on the driver.
     """
     rows = []
+    layout = catalog_layout(catalog)
     for name, (df, kind) in tables.items():
-        expected = expected_training_schema(catalog) if kind == "training" else expected_scoring_schema(catalog)
+        expected = expected_training_schema(layout) if kind == "training" else expected_scoring_schema(layout)
         rows.extend(schema_problems(name, df.schema, expected))
     return spark.createDataFrame(rows, PROBLEM_SCHEMA)
 
