@@ -58,3 +58,19 @@ def test_assembler_null_feature_fails_by_default(spark):
         feat.assemble(df, ["a", "b"], ["ID"]).collect()
     kept = feat.assemble(df, ["a", "b"], ["ID"], handle_invalid="skip").collect()
     assert [(r.ID, r.features) for r in kept] == [(2, [2.0, 3.0])]
+
+
+def test_pca_fit_on_the_training_side_meets_the_checks(spark, sf001):
+    from wideclass.plans import model_jobs
+    from wideclass.plans.prepared import prepare_training
+
+    table = model_jobs.pca_fit(spark, sf001).toPandas()
+    prep = prepare_training(spark, sf001, "test_pca")
+    x = np.array([r.features for r in prep.train_side(vector=False).select("features").collect()])
+    cov = np.cov(x, rowvar=False)
+    comps = np.stack([table[table.component == c].sort_values("position").loading.to_numpy() for c in range(1, 301)])
+    ev = table.groupby("component").explained_variance.first().to_numpy()
+    lam_max = np.linalg.eigvalsh(cov).max()
+    assert np.abs(comps @ comps.T - np.eye(300)).max() < 1e-9
+    assert np.abs(cov @ comps.T - comps.T * (ev * np.trace(cov))).max() < 1e-6 * lam_max
+    assert all(a >= b - 1e-12 for a, b in zip(ev, ev[1:]))

@@ -148,3 +148,15 @@ GROUP BY l.position, column_name"""
 
 
 FEATURE_PROFILE_SQL = _feature_profile_sql()
+
+
+def _assembled_rows_sql() -> str:
+    from wideclass.schema import export_feature_columns
+
+    cols = export_feature_columns()
+    packed = ", ".join(f"CAST({c} AS DOUBLE)" for c in cols)
+    complete = " AND ".join(f"{c} IS NOT NULL" for c in cols)
+    return f"SELECT CAST(ID AS BIGINT) AS ID, TARGET, [{packed}] AS features FROM satisfaction_train WHERE {complete}"
+
+
+ASSEMBLED_ROWS_SQL = _assembled_rows_sql()

@@ -295,3 +295,37 @@ FROM sums s JOIN totals t USING (label) JOIN names USING (j)"""
 
 SCALER_STATS_SQL = _scaler_stats_sql()
 MULTINOMIAL_NB_SQL = _multinomial_nb_sql()
+
+
+def _nb_scored_rows_sql() -> str:
+    from wideclass.schema import export_feature_columns
+
+    cols = export_feature_columns()
+    slots = [i + 1 for i, c in enumerate(cols) if c.startswith(FLAG_CNT_PREFIXES)]
+    picked = ", ".join(f"features[{i}]" for i in slots)
+    return f"""WITH params AS ({MULTINOMIAL_NB_SQL}),
+priors AS (SELECT label, log_prob FROM params WHERE term = 'prior'),
+weights AS (
+    SELECT label, list(log_prob ORDER BY j) AS w
+    FROM (SELECT p.label, p.log_prob, n.j FROM params p
+          JOIN (SELECT CAST(generate_subscripts(n, 1) AS INTEGER) AS j, unnest(n) AS term
+                FROM (SELECT [{", ".join(f"'{cols[i - 1]}'" for i in slots)}] AS n)) n USING (term))
+    GROUP BY label
+), {CLEAN_TRAINING_CTE},
+test AS (SELECT ID, label, [{picked}] AS x FROM sided WHERE side = 'test'),
+raw AS (
+    SELECT t.ID, t.label,
+           max(CASE WHEN w.label = 0 THEN pr.log_prob + list_sum(list_transform(list_zip(t.x, w.w), lambda p: p[1] * p[2])) END) AS raw_0,
+           max(CASE WHEN w.label = 1 THEN pr.log_prob + list_sum(list_transform(list_zip(t.x, w.w), lambda p: p[1] * p[2])) END) AS raw_1
+    FROM test t CROSS JOIN weights w JOIN priors pr ON pr.label = w.label
+    GROUP BY t.ID, t.label
+), probs AS (
+    SELECT ID, label, raw_0, raw_1,
+           CASE WHEN raw_0 - raw_1 > 700 THEN 0.0e0 WHEN raw_0 - raw_1 < -700 THEN 1.0e0
+                ELSE 1 / (1 + exp(raw_0 - raw_1)) END AS prob_1
+    FROM raw
+)
+SELECT ID, label, raw_0, raw_1, prob_1, CASE WHEN prob_1 > 0.5 THEN 1.0e0 ELSE 0.0e0 END AS prediction FROM probs"""
+
+
+NB_SCORED_ROWS_SQL = _nb_scored_rows_sql()

@@ -26,6 +26,9 @@ def statements() -> dict[str, str]:
         "balancing_ratio": model_jobs.BALANCING_RATIO_SQL,
         "class_weights": model_jobs.CLASS_WEIGHTS_SQL,
         "naive_bayes_multinomial": model_jobs.MULTINOMIAL_NB_SQL,
+        "naive_bayes": model_jobs.MULTINOMIAL_NB_SQL,
+        "score_rows": model_jobs.NB_SCORED_ROWS_SQL,
+        "assemble_features": export_jobs.ASSEMBLED_ROWS_SQL,
         "prediction_label_pairs": metric_jobs.PREDICTION_PAIRS_SQL,
         "auc_from_scores": metric_jobs.AGE_AUC_SQL,
         "auc_by_region": metric_jobs.AGE_AUC_BY_REGION_SQL,
