@@ -50,6 +50,7 @@ LINES = [
     "0 1.5:1",
     "0 3:1 2:1",
     "0 2:1 2:1",
+    "1 1:1e999",
 ]
 
 

@@ -7,7 +7,7 @@ Jobs whose results come from iterative fits have no statement.
 
 from __future__ import annotations
 
-from wideclass.plans import export_jobs, feed_jobs, metric_jobs, model_jobs
+from wideclass.plans import export_jobs, feed_jobs, metric_jobs, model_jobs, sparse_jobs
 
 
 def statements() -> dict[str, str]:
@@ -35,6 +35,9 @@ def statements() -> dict[str, str]:
         "auc_from_predictions": metric_jobs.HARD_PREDICTION_AUC_SQL,
         "roc_curve": metric_jobs.AGE_ROC_SQL,
         "confusion_matrix": metric_jobs.CONFUSION_SQL,
+        "libsvm_scan": sparse_jobs.SPARSE_PARSED_SQL,
+        "libsvm_quarantine": sparse_jobs.SPARSE_QUARANTINE_SQL,
+        "sparse_to_dense": sparse_jobs.SPARSE_DENSE_SQL,
         "score_feed_ingest": feed_jobs.CLEAN_FEED_SQL,
         "score_feed_stream_ingest": feed_jobs.CLEAN_FEED_SQL,
         "feedback_label_merge": feed_jobs.MERGED_LABELS_SQL,

@@ -93,3 +93,49 @@ def libsvm_logistic_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
         log.info("parsed line %s: label %s, %d entries", row.line_id, row.label, len(row.indices))
     model = models.logistic(reg_param=0.0, elastic_net=0.0, max_iter=10).fit(_vectors(parsed))
     return models.logistic_terms(spark, model, [f"f{i}" for i in range(_width(parsed))])
+
+
+# Reference statements (DuckDB) of what the jobs above return. RE2 has no
+# possessive quantifiers, so the plain number pattern is used.
+_NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_CHECKED_LINES = rf"""WITH t AS (
+    SELECT line_id, file_name, line_no, regexp_replace(line, '^\s+|\s+$', '', 'g') AS text FROM sparse_lines
+), tok AS (
+    SELECT *, regexp_split_to_array(text, '[ \t]+') AS tokens FROM t
+), e AS (
+    SELECT *, tokens[2:] AS entries,
+           list_transform(tokens[2:], lambda x: CASE WHEN length(split_part(x, ':', 1)) <= 10
+                                                      THEN TRY_CAST(split_part(x, ':', 1) AS BIGINT) END) AS idx
+    FROM tok
+), checked AS (
+    SELECT line_id, file_name, line_no, tokens, entries, idx,
+        CASE WHEN text = '' THEN 'empty'
+             WHEN starts_with(text, '#') THEN 'comment'
+             WHEN NOT coalesce(regexp_full_match(tokens[1], '{_NUMBER}') AND TRY_CAST(tokens[1] AS DOUBLE) IN (0, 1), false)
+                  THEN 'bad_label'
+             WHEN len(list_filter(entries, lambda x: NOT coalesce(contains(x, ':')
+                      AND regexp_full_match(substr(x, strpos(x, ':') + 1), '{_NUMBER}')
+                      AND NOT isinf(TRY_CAST(substr(x, strpos(x, ':') + 1) AS DOUBLE)), false))) > 0 THEN 'bad_entry'
+             WHEN len(list_filter(entries, lambda x: NOT coalesce(regexp_full_match(split_part(x, ':', 1), '\+?[0-9]+')
+                      AND length(split_part(x, ':', 1)) <= 10
+                      AND TRY_CAST(split_part(x, ':', 1) AS BIGINT) BETWEEN 1 AND 2147483647, false))) > 0 THEN 'bad_index'
+             WHEN len(idx) > 1 AND len(list_filter(list_zip(idx[2:], idx[1:len(idx) - 1]), lambda p: p[1] <= p[2])) > 0
+                  THEN 'unsorted_index'
+        END AS reason
+    FROM e
+), parsed AS (
+    SELECT line_id, CAST(tokens[1] AS DOUBLE) AS label,
+           list_transform(idx, lambda i: CAST(i - 1 AS INTEGER)) AS indices,
+           list_transform(entries, lambda x: CAST(substr(x, strpos(x, ':') + 1) AS DOUBLE)) AS "values"
+    FROM checked WHERE reason IS NULL
+), width AS (
+    SELECT CAST(coalesce(max(list_max(indices)) + 1, 0) AS INTEGER) AS num_features FROM parsed
+)"""
+
+SPARSE_QUARANTINE_SQL = f"{_CHECKED_LINES} SELECT line_id, file_name, line_no, reason FROM checked WHERE reason IS NOT NULL"
+SPARSE_PARSED_SQL = f"{_CHECKED_LINES} SELECT line_id, label, indices, \"values\", num_features FROM parsed, width"
+SPARSE_DENSE_SQL = (
+    f"{_CHECKED_LINES} SELECT line_id, label, "
+    "list_transform(range(num_features), lambda k: coalesce(\"values\"[list_position(indices, CAST(k AS INTEGER))], 0.0e0)) AS features "
+    "FROM parsed, width"
+)

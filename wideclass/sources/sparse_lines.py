@@ -52,6 +52,12 @@ def _is_number(text: Column) -> Column:
     return text.rlike(NUMBER_PATTERN)
 
 
+def _finite(text: Column) -> Column:
+    """A decimal text whose double value does not overflow to infinity."""
+    v = text.try_cast("double")
+    return ~F.coalesce(F.abs(v) == F.lit(float("inf")), F.lit(False))
+
+
 def reason(tok: DataFrame) -> Column:
     """The first broken rule of a tokenised line, or null for a valid one."""
     text, tokens, entries = F.col("_text"), F.col("_tokens"), F.col("_entries")
@@ -59,8 +65,13 @@ def reason(tok: DataFrame) -> Column:
     label_ok = _is_number(label) & F.coalesce(label.cast("double").isin(0.0, 1.0), F.lit(False))
     bad_entry = F.exists(
         entries,
-        lambda e: ~((F.instr(e, ":") > 0) & F.coalesce(_is_number(_value_text(e)), F.lit(False))),
+        lambda e: ~(
+            (F.instr(e, ":") > 0)
+            & F.coalesce(_is_number(_value_text(e)), F.lit(False))
+            & F.coalesce(_finite(_value_text(e)), F.lit(False))
+        ),
     )
+    overflow = F.exists(entries, lambda e: ~_finite(_value_text(e)))
     bad_index = F.exists(
         entries,
         lambda e: ~(
@@ -84,7 +95,9 @@ def reason(tok: DataFrame) -> Column:
         .when(~label_ok, F.lit("bad_label"))
         .when(
             text.rlike(LINE_PATTERN),
-            F.when(idx_out_of_range, F.lit("bad_index")).when(unsorted, F.lit("unsorted_index")),
+            F.when(overflow, F.lit("bad_entry"))
+            .when(idx_out_of_range, F.lit("bad_index"))
+            .when(unsorted, F.lit("unsorted_index")),
         )
         .when(bad_entry, F.lit("bad_entry"))
         .when(bad_index, F.lit("bad_index"))
