@@ -160,3 +160,70 @@ def _assembled_rows_sql() -> str:
 
 
 ASSEMBLED_ROWS_SQL = _assembled_rows_sql()
+
+_TRAIN_COLUMNS = (
+    "SELECT CAST(ordinal_position - 1 AS INTEGER) AS position, column_name, data_type "
+    "FROM information_schema.columns WHERE table_name = 'satisfaction_train'"
+)
+FEATURES_BY_NAME_SQL = (
+    f"SELECT position, column_name FROM ({_TRAIN_COLUMNS}) WHERE column_name NOT IN ('ID', 'TARGET')"
+)
+# Once ``label`` is appended, the last two columns are TARGET and label.
+FEATURES_BY_POSITION_SQL = (
+    f"SELECT position, column_name FROM ({_TRAIN_COLUMNS}) "
+    "WHERE position > 0 AND position < (SELECT count(*) FROM information_schema.columns WHERE table_name = 'satisfaction_train') - 1"
+)
+
+_DUCK_TYPE_NAMES = (
+    "CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double' "
+    "WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' ELSE lower(data_type) END"
+)
+CATALOG_PROBLEMS_SQL = f"""WITH actual AS (
+    SELECT table_name, column_name, CAST(ordinal_position - 1 AS INTEGER) AS pos, {_DUCK_TYPE_NAMES} AS dtype
+    FROM information_schema.columns WHERE table_name IN ('satisfaction_train', 'satisfaction_score')
+), expected AS (
+    SELECT 'satisfaction_train' AS table_name, column_name, position AS pos, declared_type AS dtype FROM feature_catalog
+    UNION ALL
+    SELECT 'satisfaction_score', column_name,
+           CASE WHEN role = 'id' THEN 0 ELSE position + 2 END, declared_type
+    FROM feature_catalog WHERE role IN ('id', 'feature')
+    UNION ALL SELECT 'satisfaction_score', 'snapshot_at', 1, 'timestamp'
+    UNION ALL SELECT 'satisfaction_score', 'received_at', 2, 'timestamp'
+)
+SELECT e.table_name, e.column_name, 'missing' AS problem, e.dtype AS expected, NULL AS actual
+FROM expected e LEFT JOIN actual a USING (table_name, column_name) WHERE a.column_name IS NULL
+UNION ALL
+SELECT a.table_name, a.column_name, 'unexpected', NULL, a.dtype
+FROM actual a LEFT JOIN expected e USING (table_name, column_name) WHERE e.column_name IS NULL
+UNION ALL
+SELECT e.table_name, e.column_name, 'wrong_type', e.dtype, a.dtype
+FROM expected e JOIN actual a USING (table_name, column_name) WHERE e.dtype <> a.dtype
+UNION ALL
+SELECT e.table_name, e.column_name, 'wrong_position', CAST(e.pos AS VARCHAR), CAST(a.pos AS VARCHAR)
+FROM expected e JOIN actual a USING (table_name, column_name) WHERE e.pos <> a.pos"""
+
+
+def _csv_types_sql() -> str:
+    """Types a CSV copy infers: the written text of each column decides.
+
+    Integers stay integers ('int' when every value fits 32 bits, else
+    'bigint'), doubles are written with a point or exponent ('double'), and a
+    column without any value reads as 'string'.
+    """
+    from wideclass.schema import export_feature_layout
+
+    layout = [("ID", "bigint")] + export_feature_layout() + [("TARGET", "int")]
+    parts = []
+    for pos, (name, dtype) in enumerate(layout):
+        if dtype == "double":
+            kind = f"CASE WHEN count({name}) = 0 THEN 'string' ELSE 'double' END"
+        else:
+            kind = (
+                f"CASE WHEN count({name}) = 0 THEN 'string' "
+                f"WHEN min({name}) >= -2147483648 AND max({name}) <= 2147483647 THEN 'int' ELSE 'bigint' END"
+            )
+        parts.append(f"SELECT {pos} AS position, '{name}' AS column_name, (SELECT {kind} FROM satisfaction_train) AS inferred_type")
+    return " UNION ALL ".join(parts)
+
+
+CSV_TYPES_SQL = _csv_types_sql()

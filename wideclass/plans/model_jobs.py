@@ -329,3 +329,16 @@ SELECT ID, label, raw_0, raw_1, prob_1, CASE WHEN prob_1 > 0.5 THEN 1.0e0 ELSE 0
 
 
 NB_SCORED_ROWS_SQL = _nb_scored_rows_sql()
+
+
+STANDARDIZED_ROWS_SQL = f"""WITH {CLEAN_TRAINING_CTE}, long AS (
+    SELECT CAST(generate_subscripts(features, 1) AS INTEGER) AS position, unnest(features) AS value
+    FROM sided WHERE side = 'train'
+), stats AS (
+    SELECT list(m ORDER BY position) AS ms, list(s ORDER BY position) AS ss
+    FROM (SELECT position, avg(value) AS m, stddev_samp(value) AS s FROM long GROUP BY position)
+)
+SELECT ID, side,
+       list_transform(range(1, len(features) + 1),
+                      lambda i: CASE WHEN ss[i] = 0 THEN 0.0e0 ELSE (features[i] - ms[i]) / ss[i] END) AS scaled
+FROM sided, stats"""

@@ -29,6 +29,10 @@ def statements() -> dict[str, str]:
         "naive_bayes": model_jobs.MULTINOMIAL_NB_SQL,
         "score_rows": model_jobs.NB_SCORED_ROWS_SQL,
         "assemble_features": export_jobs.ASSEMBLED_ROWS_SQL,
+        "features_by_name": export_jobs.FEATURES_BY_NAME_SQL,
+        "features_by_position": export_jobs.FEATURES_BY_POSITION_SQL,
+        "feature_catalog_check": export_jobs.CATALOG_PROBLEMS_SQL,
+        "csv_scan": export_jobs.CSV_TYPES_SQL,
         "prediction_label_pairs": metric_jobs.PREDICTION_PAIRS_SQL,
         "auc_from_scores": metric_jobs.AGE_AUC_SQL,
         "auc_by_region": metric_jobs.AGE_AUC_BY_REGION_SQL,
@@ -51,6 +55,7 @@ def tolerant_statements() -> dict[str, str]:
     """Statements that agree with their job only within a relative 1e-9.
 
     Spark's scaler accumulates moments in its own order, so deviations near
-    1e8 differ from DuckDB's in the last digits.
+    1e8 (and test-side values scaled to 1e10) differ from DuckDB's in the
+    last digits.
     """
-    return {"scaler_stats": model_jobs.SCALER_STATS_SQL}
+    return {"scaler_stats": model_jobs.SCALER_STATS_SQL, "standardize": model_jobs.STANDARDIZED_ROWS_SQL}
