@@ -10,8 +10,9 @@ taken in two levels instead:
    score shared by a third of all rows is one row per task before the
    shuffle). The table is checkpointed to shared storage.
 2. Approximate quantiles of the distinct scores cut them into ordered buckets
-   (a small list on the driver, at most ``n_buckets`` values), and a window
-   partitioned by bucket takes running sums inside each bucket.
+   of about two million distinct scores each (a list of at most 10,000 edges
+   on the driver; a small table is one bucket), and a window partitioned by
+   bucket takes running sums inside each bucket.
 3. Per-bucket totals (at most ``n_buckets`` rows per group) give each bucket
    its offset through a window on that small table.
 
@@ -39,13 +40,11 @@ ROWS_PER_BUCKET = 2_000_000
 def default_buckets(counts: DataFrame) -> int:
     """Buckets for the running sums of a distinct-score table.
 
-    Four per shuffle partition, and enough that no bucket's sorted window
-    holds more than about two million distinct scores; at least 16, at most
-    10,000. Counting the checkpointed table is a cheap scan.
+    Enough that no bucket's sorted window holds more than about two million
+    distinct scores, at most 10,000; a table that small needs one bucket and
+    no quantile pass. Counting the checkpointed table is a cheap scan.
     """
-    parts = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    by_size = -(-counts.count() // ROWS_PER_BUCKET)
-    return max(16, min(MAX_BUCKETS, max(4 * parts, by_size)))
+    return max(1, min(MAX_BUCKETS, -(-counts.count() // ROWS_PER_BUCKET)))
 
 
 def score_of(col: str, slot: int | None = None) -> Column:
@@ -82,6 +81,8 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 def _bucketed(counts: DataFrame, n_buckets: int | None) -> DataFrame:
     """Append ``bucket``: ordered ranges of score holding similar numbers of rows."""
     n_buckets = n_buckets or default_buckets(counts)
+    if n_buckets == 1:
+        return counts.withColumn("bucket", F.lit(0.0))
     return Bucketizer(
         splits=quantile_splits(counts, "score", n_buckets), inputCol="score", outputCol="bucket", handleInvalid="keep"
     ).transform(counts)
