@@ -29,7 +29,6 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wideclass.session import shared_root
 
@@ -250,9 +249,3 @@ def confusion_matrix(pairs: DataFrame, prediction: str = "prediction", label: st
     )
     return c.select(F.inline(cells)).orderBy("label", "prediction")
 
-
-def nan_to_null(col: Column) -> Column:
-    return F.when(~F.isnan(col), col)
-
-
-AUC_SCHEMA = T.StructType([T.StructField("n_pos", T.LongType()), T.StructField("n_neg", T.LongType()), T.StructField("auc", T.DoubleType())])

@@ -8,7 +8,6 @@ most 63 nodes.
 
 from __future__ import annotations
 
-import math
 import os
 
 import numpy as np
@@ -237,6 +236,3 @@ def gaussian_nb_table(spark: SparkSession, model, names: list[str]) -> DataFrame
         rows.extend((float(c), n, float(pi[c]), float(m), float(v)) for n, m, v in zip(names, theta[c], sigma[c]))
     return spark.createDataFrame(rows, "label double, column_name string, log_prior double, mean double, variance double")
 
-
-def is_finite(x: float) -> bool:
-    return x is not None and math.isfinite(x)

@@ -83,9 +83,6 @@ def raw_training(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[st
     return raw, catalog_features(layout)
 
 
-def label_as_double(df: DataFrame) -> DataFrame:
-    return df.withColumn("label", F.col("label").cast("double"))
-
 
 def _clean_training_cte() -> str:
     from wideclass.functions.hashing import uniform_hash_sql

@@ -76,13 +76,13 @@ def cross_validated(pipeline: Pipeline, maps: list[dict], data: DataFrame, k: in
     return cv.fit(data)
 
 
-def _nan_to_none(x: float) -> float | None:
+def nan_to_none(x: float) -> float | None:
     return None if x is None or math.isnan(x) else float(x)
 
 
 def grid_table(spark: SparkSession, cv_model: CrossValidatorModel, grid: list[tuple[float, float]]) -> DataFrame:
     rows = [
-        (i + 1, float(a), float(r), _nan_to_none(m), _nan_to_none(s))
+        (i + 1, float(a), float(r), nan_to_none(m), nan_to_none(s))
         for i, ((a, r), m, s) in enumerate(zip(grid, cv_model.avgMetrics, cv_model.stdMetrics))
     ]
     return spark.createDataFrame(rows, "candidate int, elastic_net double, reg_param double, mean_auc double, std_auc double")

@@ -151,7 +151,7 @@ def pca_logistic_workflow(spark: SparkSession, data_dir: str, k: int = 300, weig
         ("n_train", float(proj_train.count())),
         ("n_test", float(n_pos + n_neg)),
         ("balancing_ratio", float(ratio_value)),
-        ("cv_mean_auc", tuning._nan_to_none(cv_model.avgMetrics[0])),
+        ("cv_mean_auc", tuning.nan_to_none(cv_model.avgMetrics[0])),
         ("best_reg_param", CHECKED_IN_REG),
         ("best_elastic_net", 0.0),
         ("test_auc", test_auc),
