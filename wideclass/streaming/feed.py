@@ -1,10 +1,11 @@
 """Continuous ingest and scoring of the scoring feed.
 
-The state per ``(ID, snapshot_at)`` is the set of deliveries seen (a
-stateful de-duplication on the delivery key) and the latest delivery (a
-streaming aggregation). Each batch writes the keys it changed: the new
-winner, or a deletion when the winner has a null feature, so a key whose
-newest delivery is bad disappears even if an older good one was written.
+Deliveries seen are kept by a stateful de-duplication on the delivery key;
+the state per ``(ID, snapshot_at)`` is only the latest ``received_at`` and
+the delivery count. Each batch writes the keys it changed: the new winner,
+or a deletion when the winner has a null feature (so a key whose newest
+delivery is bad disappears even if an older good one was written), or only
+a new count when a late, older delivery arrives.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ FEED_CHANGE_SCHEMA = T.StructType(
         T.StructField("n_deliveries", T.IntegerType()),
         T.StructField("features", T.ArrayType(T.DoubleType())),
         T.StructField("deleted", T.BooleanType()),
+        T.StructField("full", T.BooleanType()),
     ]
 )
 
@@ -40,19 +42,68 @@ SCORE_CHANGE_SCHEMA = T.StructType(
 )
 
 
+FEED_STATE = "received_us long, n long"
+FEED_FOLD_OUT = (
+    "ID long, snapshot_us long, received_us long, n_deliveries int, features array<double>, deleted boolean, full boolean"
+)
+
+
 def feed_winners(stream: DataFrame, feature_cols: list[str]) -> DataFrame:
-    """Streaming winners per key: ``ID, snapshot_at, received_at, n_deliveries, features, deleted``."""
-    rows = deliveries(stream, feature_cols).dropDuplicates(["ID", "snapshot_at", "received_at"])
-    per_key = rows.groupBy(*FEED_KEY).agg(
-        F.count(F.lit(1)).cast("int").alias("n_deliveries"),
-        F.max_by(F.struct("received_at", "features"), "received_at").alias("w"),
+    """Streaming changes per key: ``ID, snapshot_at, received_at, n_deliveries,
+    features, deleted, full``.
+
+    The state of a key is only its latest ``received_at`` and its delivery
+    count. A batch that brings a newer delivery emits a full change (the new
+    winner's features, or a deletion when one of them is null); a batch that
+    brings only older deliveries emits the new count alone (``full`` false).
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    # Defined here so that the function travels with the task by value and
+    # Python workers need no copy of this package.
+    def fold(key, batches, state):
+        import pandas as pd
+
+        rows = pd.concat(list(batches), ignore_index=True)
+        best = rows.loc[rows["received_us"].idxmax()]
+        t0, n0 = state.get if state.exists else (None, 0)
+        n = int(n0 + len(rows))
+        newer = t0 is None or int(best["received_us"]) > t0
+        state.update((int(best["received_us"]) if newer else t0, n))
+        yield pd.DataFrame(
+            {
+                "ID": [key[0]],
+                "snapshot_us": [key[1]],
+                "received_us": [int(best["received_us"]) if newer else None],
+                "n_deliveries": [n],
+                "features": [list(best["features"]) if newer else None],
+                "deleted": [bool(best["has_null"]) if newer else None],
+                "full": [newer],
+            }
+        )
+
+    rows = (
+        deliveries(stream, feature_cols)
+        .dropDuplicates(["ID", "snapshot_at", "received_at"])
+        .select(
+            "ID",
+            F.unix_micros("snapshot_at").alias("snapshot_us"),
+            F.unix_micros("received_at").alias("received_us"),
+            "features",
+            F.exists("features", lambda x: x.isNull()).alias("has_null"),
+        )
     )
-    return per_key.select(
-        *FEED_KEY,
-        F.col("w.received_at").alias("received_at"),
+    changes = rows.groupBy("ID", "snapshot_us").applyInPandasWithState(
+        fold, FEED_FOLD_OUT, FEED_STATE, "update", GroupStateTimeout.NoTimeout
+    )
+    return changes.select(
+        "ID",
+        F.timestamp_micros("snapshot_us").alias("snapshot_at"),
+        F.timestamp_micros("received_us").alias("received_at"),
         "n_deliveries",
-        F.col("w.features").alias("features"),
-        F.exists(F.col("w.features"), lambda x: x.isNull()).alias("deleted"),
+        "features",
+        "deleted",
+        "full",
     )
 
 
@@ -73,9 +124,16 @@ def start_feed_ingest(stream: DataFrame, feature_cols: list[str], log_dir: str,
 
 
 def current_feed(spark: SparkSession, log_dir: str) -> DataFrame:
-    """The clean feed table as of the last completed batch."""
-    latest = latest_per_key(read_log(spark, log_dir, FEED_CHANGE_SCHEMA), FEED_KEY)
-    return latest.where(~F.col("deleted")).select(*FEED_KEY, "received_at", "n_deliveries", "features")
+    """The clean feed table as of the last completed batch: the newest full
+    change of each key, with the newest delivery count."""
+    log = read_log(spark, log_dir, FEED_CHANGE_SCHEMA)
+    winners = latest_per_key(log.where(F.col("full")).drop("n_deliveries"), FEED_KEY)
+    counts = log.groupBy(*FEED_KEY).agg(F.max_by("n_deliveries", "batch_id").alias("n_deliveries"))
+    return (
+        winners.where(~F.col("deleted"))
+        .join(counts, FEED_KEY)
+        .select(*FEED_KEY, "received_at", "n_deliveries", "features")
+    )
 
 
 def start_feed_scoring(
@@ -88,6 +146,7 @@ def start_feed_scoring(
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.where(F.col("full"))
         good = batch.where(~F.col("deleted"))
         scored = score_feed(unit, good).withColumn("deleted", F.lit(False))
         dropped = batch.where(F.col("deleted")).select(
