@@ -36,31 +36,38 @@ def age_scored_test_rows(spark: SparkSession, data_dir: str, job: str) -> DataFr
 
 
 def prediction_label_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows narrowed to ``ID, prediction, label`` (prediction: age at least 40)."""
     return metrics.prediction_pairs(age_scored_test_rows(spark, data_dir, "prediction_label_pairs"))
 
 
 def auc_from_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact AUC of age as a score on the test side, ties counting half."""
     return metrics.exact_auc(age_scored_test_rows(spark, data_dir, "auc_from_scores"), "score")
 
 
 def auc_from_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cell counts and balanced accuracy of the hard age predictions, the 'AUC' of 0/1 scores."""
     return metrics.prediction_auc(age_scored_test_rows(spark, data_dir, "auc_from_predictions"))
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """False and true positive rates at every distinct age on the test side."""
     return metrics.roc_curve(age_scored_test_rows(spark, data_dir, "roc_curve"), "score")
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts by actual and predicted class of the age predictions, empty cells included."""
     return metrics.confusion_matrix(age_scored_test_rows(spark, data_dir, "confusion_matrix"))
 
 
 def auc_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact AUC of age within each home-branch region, to find regions where ranking fails."""
     scored = age_scored_test_rows(spark, data_dir, "auc_by_region")
     return metrics.exact_auc(scored, "score", groups=["region_code"])
 
 
 def auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC of minus the mortgage value with scores grouped into at most 1,000 bins."""
     prep = prepare_training(spark, data_dir, "auc_binned")
     _, test = split(prep.clean, 0.6)
     scored = test.select("label", (-F.col("features")[MORTGAGE_SLOT]).alias("score"))

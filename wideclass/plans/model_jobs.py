@@ -32,16 +32,19 @@ def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All, negative and positive rows of the training side."""
     prep = prepare_training(spark, data_dir, "class_counts")
     return count_classes(prep.train_side(vector=False))
 
 
 def balancing_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The positive share of the training side plus 0.03; fails when undefined or outside (0, 1)."""
     prep = prepare_training(spark, data_dir, "balancing_ratio")
     return ratio_of(prep.train_side(vector=False))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The balancing ratio for each training-side negative, one minus it for each positive."""
     prep = prepare_training(spark, data_dir, "class_weights")
     train = prep.train_side(vector=False)
     return with_class_weights(train.select("ID", "label"), ratio_of(train))
@@ -127,6 +130,7 @@ def _standardised_sides(prep: Prepared, ratio: float = 0.6):
 
 
 def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One Gini tree (depth 5, 32 bins, seed 42) on standardised training-side features, one row per node."""
     prep = prepare_training(spark, data_dir, "decision_tree")
     train, _ = _standardised_sides(prep)
     model = models.decision_tree("scaled_vec").fit(train)
@@ -135,6 +139,7 @@ def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten bagged Gini trees (about sqrt(d) features per split, seed 42), one row per tree and node."""
     prep = prepare_training(spark, data_dir, "random_forest")
     train, _ = _standardised_sides(prep)
     model = models.random_forest("scaled_vec").fit(train)
@@ -142,6 +147,7 @@ def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gradient_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten logistic-loss boosting rounds (step 0.1, seed 42), one row per tree and node with leaf values."""
     prep = prepare_training(spark, data_dir, "gradient_boosted_trees")
     train, _ = _standardised_sides(prep)
     model = models.boosted_trees("scaled_vec").fit(train)

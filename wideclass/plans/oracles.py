@@ -11,6 +11,7 @@ from wideclass.plans import export_jobs, feed_jobs, metric_jobs, model_jobs, spa
 
 
 def statements() -> dict[str, str]:
+    """Statements that agree with their job to six decimal places."""
     return {
         "train_ingest": export_jobs.TRAIN_INGEST_SQL,
         "train_quarantine": export_jobs.TRAIN_QUARANTINE_SQL,

@@ -52,6 +52,7 @@ class Prepared:
 
 
 def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data dictionary of the exports."""
     return read_table(spark, data_dir, "feature_catalog")
 
 

@@ -39,6 +39,7 @@ def libsvm_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dense_lines(parsed: DataFrame) -> DataFrame:
+    """Parsed lines as dense arrays of the common width."""
     return parsed.select(
         "line_id", "label", sl.dense_values(F.col("indices"), F.col("values"), F.col("num_features")).alias("features")
     )

@@ -37,10 +37,12 @@ def holdout_auc(model, valid: DataFrame, label: str = "label") -> tuple[int, int
 
 
 def logistic_stage(pipeline: Pipeline):
+    """The classifier stage of a standardised pipeline."""
     return pipeline.getStages()[-1]
 
 
 def grid_maps(pipeline: Pipeline, grid: list[tuple[float, float]]) -> list[dict]:
+    """Parameter maps of the pipeline's classifier for each (elastic_net, reg_param)."""
     lr = logistic_stage(pipeline)
     return [{lr.elasticNetParam: a, lr.regParam: r} for a, r in grid]
 
@@ -59,6 +61,7 @@ def fold_scores(estimator, data: DataFrame, k: int = 3, fold_col: str = "fold")
 
 
 def mean_defined(values: list[float | None]) -> float | None:
+    """Mean of the fold metrics, or None when any fold has none."""
     vals = [v for v in values if v is not None and not math.isnan(v)]
     return sum(vals) / len(vals) if vals and len(vals) == len(values) else None
 
@@ -77,10 +80,12 @@ def cross_validated(pipeline: Pipeline, maps: list[dict], data: DataFrame, k: in
 
 
 def nan_to_none(x: float) -> float | None:
+    """NaN (an undefined metric) as None, so that it lands as null."""
     return None if x is None or math.isnan(x) else float(x)
 
 
 def grid_table(spark: SparkSession, cv_model: CrossValidatorModel, grid: list[tuple[float, float]]) -> DataFrame:
+    """One row per candidate: its parameters and the mean and population spread of its fold AUCs."""
     rows = [
         (i + 1, float(a), float(r), nan_to_none(m), nan_to_none(s))
         for i, ((a, r), m, s) in enumerate(zip(grid, cv_model.avgMetrics, cv_model.stdMetrics))

@@ -49,6 +49,7 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grid candidate with the largest mean validation AUC (first on ties)."""
     return tuning.best_candidate(grid_search(spark, data_dir))
 
 

@@ -38,14 +38,17 @@ def standardised_pipeline(classifier) -> Pipeline:
 
 
 def ridge_unit(reg_param: float = RIDGE_REG, elastic_net: float = 0.0, max_iter: int = RIDGE_MAX_ITER, tol: float = RIDGE_TOL, weight_col: str | None = None) -> Pipeline:
+    """The standardised logistic unit; ridge (lambda 0.01) unless told otherwise."""
     return standardised_pipeline(logistic(reg_param=reg_param, elastic_net=elastic_net, max_iter=max_iter, tol=tol, weight_col=weight_col))
 
 
 def fit_and_save(pipeline: Pipeline, train: DataFrame, path: str) -> PipelineModel:
+    """Fit a pipeline, save it under ``path`` and return the saved unit loaded back."""
     model = pipeline.fit(train)
     model.write().overwrite().save(path)
     return PipelineModel.load(path)
 
 
 def positive_probability(scored: DataFrame, out: str = "score") -> DataFrame:
+    """Append ``out``: the probability of class 1 from a fitted classifier's output."""
     return scored.withColumn(out, vector_to_array(F.col("probability"))[1])

@@ -55,6 +55,7 @@ def _holdout(name: str, train: DataFrame, test: DataFrame, n_train: int) -> tupl
 
 
 def holdout(spark: SparkSession, data_dir: str, names: list[str], job: str) -> DataFrame:
+    """Fit the named classifiers side by side on one shared split and report their holdout AUC."""
     prep = prepare_training(spark, data_dir, job)
     train, test = shared_split(prep)
     n_train = train.count()
@@ -68,14 +69,17 @@ def holdout_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One decision tree on standardised features, ranked by leaf probability; 60/40 holdout AUC."""
     return holdout(spark, data_dir, ["decision_tree"], "holdout_decision_tree")
 
 
 def holdout_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A ten-tree random forest on standardised features; 60/40 holdout AUC."""
     return holdout(spark, data_dir, ["random_forest"], "holdout_random_forest")
 
 
 def holdout_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten rounds of gradient-boosted trees on standardised features; 60/40 holdout AUC."""
     return holdout(spark, data_dir, ["boosted_trees"], "holdout_boosted_trees")
 
 
