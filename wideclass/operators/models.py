@@ -129,7 +129,7 @@ def multinomial_terms(spark: SparkSession, model, names: list[str]) -> DataFrame
 
 def _saved_nodes(spark: SparkSession, model, path: str) -> pd.DataFrame:
     """The node table that Spark's model writer stores, read back as a small frame."""
-    model.write().overwrite().save(path)
+    model.write().save(path)
     nodes = spark.read.parquet(os.path.join(path, "data"))
     if "nodeData" in nodes.columns:
         nodes = nodes.select("treeID", "nodeData.*")

@@ -45,7 +45,7 @@ def ridge_unit(reg_param: float = RIDGE_REG, elastic_net: float = 0.0, max_iter:
 def fit_and_save(pipeline: Pipeline, train: DataFrame, path: str) -> PipelineModel:
     """Fit a pipeline, save it under ``path`` and return the saved unit loaded back."""
     model = pipeline.fit(train)
-    model.write().overwrite().save(path)
+    model.write().save(path)
     return PipelineModel.load(path)
 
 

@@ -41,18 +41,29 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the table read back.
+    """Write ``df`` as Parquet at a new ``path`` and return the table read back.
 
     Reading the written table back cuts the lineage: later stages start from
-    files on shared storage instead of recomputing the upstream plan.
+    files on shared storage instead of recomputing the upstream plan. The
+    write fails if ``path`` exists, so nothing already there is replaced.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def read_or_write_table(df: DataFrame, path: str) -> DataFrame:
+    """The table at ``path`` if one was written there before, else ``df`` written there."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return df.sparkSession.read.parquet(path)
+    except AnalysisException:
+        return write_table(df, path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from ``data_dir``."""
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))

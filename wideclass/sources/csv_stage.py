@@ -12,8 +12,8 @@ _INFERRED = {T.IntegerType: "int", T.LongType: "bigint", T.DoubleType: "double"}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Header line, comma separated, null as an empty field."""
-    df.write.mode("overwrite").option("header", True).option("nullValue", "").csv(path)
+    """Header line, comma separated, null as an empty field; ``path`` must be new."""
+    df.write.mode("errorifexists").option("header", True).option("nullValue", "").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

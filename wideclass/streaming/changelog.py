@@ -10,8 +10,12 @@ from pyspark.sql import types as T
 
 
 def write_batch(df: DataFrame, log_dir: str, batch_id: int) -> None:
-    """Write one batch's changes. A replayed batch overwrites its own folder,
-    so restarts neither lose nor repeat changes."""
+    """Write one batch's changes to the log's folder for that batch id.
+
+    After a restart Spark may run the last batch again with the same input;
+    its folder, written by this query for the same batch id, is then
+    replaced, so restarts neither lose nor repeat changes.
+    """
     df.write.mode("overwrite").parquet(os.path.join(log_dir, f"batch_id={batch_id}"))
 
 

@@ -111,9 +111,9 @@ def start_feedback_counts(stream: DataFrame, feed_keys: DataFrame, root: str, ch
     The delivered keys of the feed are written once and joined to each batch
     to mark orphans.
     """
-    from wideclass.session import write_table
+    from wideclass.session import read_or_write_table
 
-    delivered = write_table(
+    delivered = read_or_write_table(
         feed_keys.select(*LABEL_KEY).distinct().withColumn("_delivered", F.lit(True)), os.path.join(root, "feed_keys")
     )
     verdict_log = os.path.join(root, "verdicts")
