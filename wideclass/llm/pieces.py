@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 SPACE_THEN_SPACE = re.compile(r" (?=\s|\Z)")
 SPACE_RUN = re.compile(r"\s (?:\s|\Z)")
 
+MARKS = ",."
+
 Ids = tuple[np.ndarray, np.ndarray]  # ids of many texts in a row, and how many each has
 
 
@@ -53,23 +55,45 @@ def encode_by_piece(
     odd = [i for i, word in enumerate(words) if not word or word[0].isspace()]
     plain = np.ones(len(words), bool)
     plain[odd] = False
+    usual = [word for word, ok in zip(words, plain.tolist()) if ok]
     parts = [
-        (np.flatnonzero(plain), encode_words([w for w, ok in zip(words, plain.tolist()) if ok])),
+        (np.flatnonzero(plain), encode_marked(usual, encode_each, encode_words)),
         (np.array(odd, np.int64), encode_each([" " + words[i] for i in odd])),
         (len(words) + np.arange(len(texts)), encode_each(openings)),
     ]
+    where = np.concatenate([which for which, _ in parts])
     ids = np.concatenate([found[0] for _, found in parts])
-    counts = np.zeros(len(words) + len(texts), np.int32)
-    counts[np.concatenate([which for which, _ in parts])] = np.concatenate([f[1] for _, f in parts])
-    starts = np.zeros(len(counts), np.int32)
-    sizes = np.concatenate([found[1] for _, found in parts])
-    starts[np.concatenate([which for which, _ in parts])] = np.cumsum(sizes) - sizes
+    counts = np.zeros(len(words) + len(texts), np.int64)
+    counts[where] = sizes = np.concatenate([found[1] for _, found in parts])
+    starts = np.zeros(len(counts), np.int64)
+    starts[where] = np.cumsum(sizes) - sizes
+    return chain((ids, counts), starts, piece, np.diff(ends))
+
 
-    size = counts[piece]
+def chain(table: Ids, starts: np.ndarray, sequence: np.ndarray, lengths: np.ndarray) -> Ids:
+    """Ids of texts that are entries of ``table`` in ``sequence``, ``lengths`` of them each."""
+    ids, counts = table
+    size = counts[sequence].astype(np.int32)
     upto = np.cumsum(size, dtype=np.int32)
-    place = np.repeat(starts[piece] - (upto - size), size)
+    place = np.repeat(starts[sequence].astype(np.int32) - (upto - size), size)
     place += np.arange(len(place), dtype=np.int32)
-    return ids[place], np.diff(np.concatenate([[0], upto])[ends])
+    return ids[place], np.diff(np.concatenate([[0], upto])[np.cumsum(lengths)], prepend=0)
+
+
+def encode_marked(words: list[str], encode_each, encode_words) -> Ids:
+    """As ``encode_words``, but a comma or full stop after a letter, always a token
+    apart, does not make another word."""
+    marked = np.array([w[-1] in MARKS and w[-2:-1].isalpha() for w in words], bool)
+    bare = [w[:-1] if m else w for w, m in zip(words, marked.tolist())]
+    coded = pc.dictionary_encode(pa.array(bare, pa.large_string()))
+    ids, counts = encode_words(coded.dictionary.to_pylist())
+    mark_ids, mark_counts = encode_each(list(MARKS))
+    counts = np.concatenate([counts, mark_counts])
+    lengths = 1 + marked
+    sequence = np.repeat(coded.indices.to_numpy(), lengths)
+    last = np.array([MARKS.index(w[-1]) for w, m in zip(words, marked.tolist()) if m], np.int64)
+    sequence[np.cumsum(lengths)[marked] - 1] = len(coded.dictionary) + last
+    return chain((np.concatenate([ids, mark_ids]), counts), np.cumsum(counts) - counts, sequence, lengths)
 
 
 def cut_ids(found: Ids) -> list[np.ndarray]:
