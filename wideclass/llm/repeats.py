@@ -132,8 +132,9 @@ def joined_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
     """``doc``, ``tie`` and ``spans`` (start and end in bytes) of texts with repeated windows.
 
-    ``docs`` has ``doc``, ``tie`` and ``_text``; the order of the first two
-    says which text is earlier.
+    ``docs`` has ``doc``, ``tie``, ``_text`` and ``key``. The order of the first
+    two says which text is earlier; ``key`` is a hash of them. Two texts whose keys
+    collided would only be compared in more places than needed.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "repeats")
@@ -143,39 +144,43 @@ def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
             texts = [text.encode() for text in batch.column("_text").to_pylist()]
             for low, high in small_groups(texts):
                 owner, start, count, hashes, grams = window_runs(texts[low:high], width)
-                columns = [batch.column(name).take(pa.array(owner + low)) for name in ("doc", "tie")]
-                columns += [pa.array(start, pa.int32()), pa.array(count, pa.int32()), pa.array(hashes)]
-                columns.append(pa.array(grams, pa.int32()))
-                yield pa.RecordBatch.from_arrays(columns, ["doc", "tie", "start", "count", "hash", "grams"])
+                key = batch.column("key").take(pa.array(owner + low))
+                run = (start << 32) | (count << 16) | grams
+                yield pa.RecordBatch.from_arrays([key, pa.array(run), pa.array(hashes)], ["key", "run", "hash"])
 
-    fields = "doc bigint, tie bigint, start int, count int, hash bigint, grams int"
-    runs = docs.mapInArrow(file_windows, fields)
-    runs = write_table(runs, f"{folder}/runs")
-    shared = runs.groupBy("hash").agg(F.sum("grams").alias("n")).where("n > 1").select("hash")
+    # Filing the windows again costs less than storing or moving every run twice.
+    runs = docs.select("key", "_text").mapInArrow(file_windows, "key bigint, run bigint, hash bigint")
+    shared = runs.groupBy("hash").agg(F.sum(F.col("run").bitwiseAND(0xFFFF)).alias("n")).where("n > 1").select("hash")
     shared = write_table(shared, f"{folder}/shared")
-    flagged = runs.join(shared, "hash", "left_semi").groupBy("doc", "tie")
-    flagged = flagged.agg(F.collect_list(F.struct("start", "count", "hash", "grams")).alias("runs"))
+    flagged = runs.join(shared, "hash", "left_semi").groupBy("key")
+    flagged = flagged.agg(F.collect_list(F.struct("run", "hash")).alias("runs"))
 
     def cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "_text"):
             column = batch.column("runs")
             runs = column.flatten()
-            start, count, hashes, grams = (runs.field(k).to_numpy() for k in range(4))
+            run, hashes = runs.field(0).to_numpy(), runs.field(1).to_numpy()
+            start, count, grams = run >> 32, run >> 16 & 0xFFFF, run & 0xFFFF
             owner = np.repeat(np.arange(batch.num_rows), np.diff(np.asarray(column.offsets)))
             texts = [text.encode() for text in batch.column("_text").to_pylist()]
             ends = start + count + width - 1
+            # Runs of another text with the same key may lie outside this one.
+            own = ends <= np.array([len(text) for text in texts])[owner]
+            start, count, grams, ends, owner, hashes = (
+                values[own] for values in (start, count, grams, ends, owner, hashes)
+            )
             passages = [texts[i][a:b] for i, a, b in zip(owner.tolist(), start.tolist(), ends.tolist())]
             digests = [hashlib.blake2b(passage, digest_size=16).digest() for passage in passages]
             columns = [batch.column(name).take(pa.array(owner)) for name in ("doc", "tie")]
-            columns += [pa.array(start), pa.array(count), pa.array(hashes), pa.array(grams)]
+            columns += [pa.array(start, pa.int32()), pa.array(count, pa.int32())]
+            columns += [pa.array(hashes), pa.array(grams, pa.int32())]
             columns += [pa.array(digests, pa.binary()), pa.array(passages, pa.binary())]
             names = ["doc", "tie", "start", "count", "hash", "grams", "digest", "passage"]
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    fields += ", digest binary, passage binary"
-    passages = write_table(
-        docs.join(flagged, ["doc", "tie"]).mapInArrow(cut_passages, fields), f"{folder}/passages"
-    )
+    fields = "doc bigint, tie bigint, start int, count int, hash bigint, grams int"
+    passages = docs.join(flagged, "key").mapInArrow(cut_passages, fields + ", digest binary, passage binary")
+    passages = write_packed(passages, f"{folder}/passages")
 
     # A passage that stands earlier as a whole is repeated as a whole.
     place = F.struct("doc", "tie", "start")
@@ -190,7 +195,7 @@ def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
     several = several.where("n > 1 or most > 1").select("hash", "n")
     several = first.select("hash", "first.*").join(several, "hash")
     partly = passages.drop("digest", "count", "grams").join(several, ["hash", "doc", "tie", "start"])
-    partly = write_table(partly.dropDuplicates(["hash", "doc", "tie", "start"]), f"{folder}/partly")
+    partly = write_packed(partly.dropDuplicates(["hash", "doc", "tie", "start"]), f"{folder}/partly")
 
     def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "hash", REFINE_BYTES):
@@ -230,6 +235,12 @@ def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
     return found.groupBy("doc", "tie").agg(F.collect_list(span).alias("spans"))
 
 
+def write_packed(df: DataFrame, path: str) -> DataFrame:
+    """Write a table of texts that repeat a lot, and read it back."""
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str, size: int) -> Iterator[pa.Table]:
     """Tables of about ``size`` bytes from sorted batches, never cutting between equal keys."""
     held: list[pa.RecordBatch] = []
@@ -270,6 +281,7 @@ def with_spans(docs: DataFrame, width: int, id_col: str, text_col: str) -> DataF
         {"_doc": F.coalesce(F.col(f"`{id_col}`").cast("bigint"), last), "_tie": F.xxhash64(text)}
     )
     narrow = marked.select(F.col("_doc").alias("doc"), F.col("_tie").alias("tie"), text.alias("_text"))
+    narrow = narrow.withColumn("key", F.xxhash64("doc", "tie"))
     spans = repeated_spans(narrow, width).toDF("_doc", "_tie", "_spans")
     return marked.join(spans, ["_doc", "_tie"], "left").drop("_doc", "_tie")
 
