@@ -91,3 +91,21 @@ def test_table_lines_follow_the_rules(spark, odd_dir, sf001):
         pdf = pd.read_parquet(f"{d}/sparse_lines.parquet")
         got = {r.line_id: r.reason for r in sl.checked_lines(spark.read.parquet(f"{d}/sparse_lines.parquet")).select("line_id", "reason").collect()}
         assert got == {r.line_id: plain_reason(r.line) for r in pdf.itertuples()}
+
+
+def test_long_numbers_and_zero_padded_indices_are_kept(spark):
+    from wideclass.sources.sparse_lines import checked_lines
+
+    long_five = "5." + "0" * (1 << 20)
+    lines = [(1, "f", 1, "1 00000000001:2 +0000000000012:3"), (2, "f", 2, f"0 1:{long_five}1 2:{'0' * (1 << 20)}5")]
+    got = checked_lines(spark.createDataFrame(lines, "line_id bigint, file_name string, line_no int, line string"))
+    rows = {r.line_id: r for r in got.collect()}
+    assert rows[1].reason is None and rows[1].indices == [0, 11] and rows[1]["values"] == [2.0, 3.0]
+    assert rows[2].reason is None and rows[2]["values"] == [5.0, 5.0]
+
+
+def test_an_empty_table_gives_no_rows(spark, tmp_path):
+    from wideclass.session import write_table
+
+    empty = spark.createDataFrame([], "a int, b string")
+    assert write_table(empty, str(tmp_path / "empty"), ["b"]).count() == 0

@@ -159,6 +159,30 @@ def exact_auc(
     return per_group.select(*groups, "n_pos", "n_neg", _auc_expr(F.col("_area"), F.col("n_pos"), F.col("n_neg")).alias("auc"))
 
 
+def calibration_table(scored: DataFrame, score: str, label: str, n_buckets: int | None = None) -> DataFrame:
+    """``decile, n_rows, n_positive, mean_score, positive_rate`` by tenths of the ranking.
+
+    A row's decile follows from the share of rows with a strictly lower score,
+    so equal scores are never parted.
+    """
+    counts = _checkpointed(score_label_counts(scored, score, label))
+    rows, buckets = _with_running_sums(counts, [], n_buckets)
+    total = counts.agg(F.sum(F.col("pos") + F.col("neg")).alias("_total"))  # one row
+    buckets = buckets.select("bucket", (F.col("neg_before") + F.col("pos_before")).alias("_before"))
+    rows = rows.join(F.broadcast(buckets), "bucket").crossJoin(F.broadcast(total))
+    lower = F.col("_before") + F.col("neg_below_in") + F.col("pos_below_in")
+    n = F.col("pos") + F.col("neg")
+    return (
+        rows.groupBy((F.floor(10 * lower / F.col("_total")) + 1).cast("int").alias("decile"))
+        .agg(
+            F.sum(n).cast("bigint").alias("n_rows"),
+            F.sum("pos").cast("bigint").alias("n_positive"),
+            (F.sum(F.col("score") * n) / F.sum(n)).alias("mean_score"),
+            (F.sum("pos") / F.sum(n)).alias("positive_rate"),
+        )
+    )
+
+
 def roc_curve(scored: DataFrame, score: Column | str, label: str = "label", n_buckets: int | None = None) -> DataFrame:
     """``threshold, fpr, tpr`` at every distinct score, plus ``(null, 0, 0)``.
 

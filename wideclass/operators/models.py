@@ -34,13 +34,19 @@ def logistic(
     tol: float = 1e-6,
     weight_col: str | None = None,
     family: str = "binomial",
+    penalise_scaled: bool = True,
 ) -> LogisticRegression:
     """Logistic regression minimising mean log loss plus
     ``reg_param * (elastic_net * |w|_1 + (1 - elastic_net) / 2 * |w|_2^2)``.
+
+    With ``penalise_scaled``, ``w`` in the penalty are the coefficients of
+    features scaled to unit deviation, which row weights change; without, they
+    are the coefficients themselves.
     """
     lr = LogisticRegression(
         featuresCol=features,
         labelCol=label,
+        standardization=penalise_scaled,
         regParam=reg_param,
         elasticNetParam=elastic_net,
         maxIter=max_iter,

@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
-# 30 integer digits hold sums of 1e10-sized values over 1e20 rows.
-EXACT_SUM_TYPE = "decimal(38,8)"
 
 
 def long_form(df: DataFrame, feature_cols: list[str]) -> DataFrame:
@@ -51,12 +49,7 @@ def feature_profile(raw: DataFrame, feature_cols: list[str]) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("value") == 0, F.col("n"))), F.lit(0)).cast("bigint").alias("n_zero"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
-        # Exact decimal sums keep the mean independent of summation order,
-        # which matters next to sentinels of 1e10.
-        (
-            F.sum(F.col("value").cast(EXACT_SUM_TYPE) * F.col("n"))
-            / F.sum(F.when(F.col("value").isNotNull(), F.col("n")))
-        ).cast("double").alias("mean"),
+        (F.sum(F.col("value") * F.col("n")) / F.sum(F.when(F.col("value").isNotNull(), F.col("n")))).alias("mean"),
         F.count("value").cast("bigint").alias("n_distinct"),
     )
     return per_feature.join(_names(raw, feature_cols), "position").select(
@@ -64,6 +57,28 @@ def feature_profile(raw: DataFrame, feature_cols: list[str]) -> DataFrame:
     )
 
 
+def means_and_zero_shares(rows: DataFrame, keys: list[str], prefix: str, array_col: str = "features") -> DataFrame:
+    """``keys..., position, n, {prefix}_mean, {prefix}_zero_share`` of every feature per key."""
+    cells = rows.select(*keys, F.posexplode(array_col).alias("pos0", "value"))
+    return cells.groupBy(*keys, (F.col("pos0") + 1).cast("int").alias("position")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("value").alias(f"{prefix}_mean"),
+        F.avg((F.col("value") == 0).cast("double")).alias(f"{prefix}_zero_share"),
+    )
+
+
+def monthly_drift(feed: DataFrame, train: DataFrame, names: list[str], month: str = "snapshot_at") -> DataFrame:
+    """Every feature's mean and zero share in each month of ``feed`` beside those of ``train``.
+
+    Both sides are reduced to a row per feature (and month) before they meet.
+    """
+    monthly = means_and_zero_shares(feed, [month], "feed").withColumnRenamed("n", "n_profiles")
+    trained = means_and_zero_shares(train, [], "train").drop("n")
+    return monthly.join(F.broadcast(trained), "position", "left").join(_names(feed, names), "position").select(
+        month, "column_name", "n_profiles", "feed_mean", "train_mean", "feed_zero_share", "train_zero_share"
+    )
+
+
 def quantile_table(train: DataFrame, names: list[str], probabilities: list[float] = DECILES, accuracy: int = 10000) -> DataFrame:
     """``position, column_name, probability, value``: approximate quantiles.
 

@@ -14,7 +14,7 @@ from wideclass.operators.profile import distinct_estimates, feature_profile as p
 from wideclass.plans.prepared import CLEAN_TRAINING_CTE, load_catalog, prepare_training, raw_training
 from wideclass.session import new_run_dir, read_table
 from wideclass.sources.catalog_check import catalog_check
-from wideclass.sources.csv_stage import inferred_schema_table, stage_and_read_csv
+from wideclass.sources.csv_stage import inferred_schema_table, stage_and_read_csv, with_key_as_bigint
 
 
 def train_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +105,16 @@ def feature_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Types inferred from a CSV copy of the training export, one row per column."""
+    """Types inferred from a CSV copy of the training export, one row per column.
+
+    The rows read back, with the key widened to bigint again, must be as many
+    as were written.
+    """
     raw, _ = raw_training(spark, data_dir)
     read_back = stage_and_read_csv(raw, new_run_dir(spark, "csv_scan"))
+    restored = with_key_as_bigint(read_back).select("ID")
+    if restored.count() != raw.count():
+        raise ValueError("the CSV copy does not hold the rows of the export")
     return inferred_schema_table(spark, read_back)
 
 
@@ -141,7 +148,7 @@ SELECT l.position, column_name,
        CAST(count(*) AS BIGINT) AS n_rows,
        CAST(count(*) - count(value) AS BIGINT) AS n_null,
        CAST(count(*) FILTER (WHERE value = 0) AS BIGINT) AS n_zero,
-       min(value) AS min, max(value) AS max, CAST(avg(CAST(value AS DECIMAL(38, 8))) AS DOUBLE) AS mean,
+       min(value) AS min, max(value) AS max, favg(value) AS mean,
        CAST(count(DISTINCT value) AS BIGINT) AS n_distinct
 FROM long l JOIN names USING (position)
 GROUP BY l.position, column_name"""

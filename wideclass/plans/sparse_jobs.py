@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +10,6 @@ from wideclass.operators import models
 from wideclass.session import new_run_dir, read_table, write_table
 from wideclass.sources import sparse_lines as sl
 
-log = logging.getLogger(__name__)
-
 
 def scan_lines(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
     """(parsed valid lines with width, quarantined lines), both written to shared storage."""
@@ -90,8 +86,7 @@ def libsvm_logistic_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse and validate the lines, fit logistic regression for ten
     iterations on all valid lines and report its terms."""
     parsed, quarantine = scan_lines(spark, data_dir, "libsvm_logistic_workflow")
-    for row in parsed.orderBy("line_id").limit(2).collect():
-        log.info("parsed line %s: label %s, %d entries", row.line_id, row.label, len(row.indices))
+    parsed.orderBy("line_id").limit(2).show(truncate=100)
     model = models.logistic(reg_param=0.0, elastic_net=0.0, max_iter=10).fit(_vectors(parsed))
     return models.logistic_terms(spark, model, [f"f{i}" for i in range(_width(parsed))])
 
@@ -105,7 +100,7 @@ _CHECKED_LINES = rf"""WITH t AS (
     SELECT *, regexp_split_to_array(text, '[ \t]+') AS tokens FROM t
 ), e AS (
     SELECT *, tokens[2:] AS entries,
-           list_transform(tokens[2:], lambda x: CASE WHEN length(split_part(x, ':', 1)) <= 10
+           list_transform(tokens[2:], lambda x: CASE WHEN length(ltrim(split_part(x, ':', 1), '+0')) <= 10
                                                       THEN TRY_CAST(split_part(x, ':', 1) AS BIGINT) END) AS idx
     FROM tok
 ), checked AS (

@@ -124,7 +124,7 @@ def pca_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     n_train = proj_train.count()
 
     def one(k: int):
-        lr = models.logistic(reg_param=CHECKED_IN_REG, elastic_net=0.0)
+        lr = models.logistic(penalise_scaled=False, reg_param=CHECKED_IN_REG, elastic_net=0.0)
         model = lr.fit(_first_components(proj_train, k))
         n_pos, n_neg, auc = tuning.holdout_auc(model, _first_components(proj_test, k))
         return k, n_train, n_pos + n_neg, auc

@@ -28,6 +28,9 @@ RIDGE_MAX_ITER = 500
 def standardised_pipeline(classifier) -> Pipeline:
     """Pack ``features`` into ``vector``, standardise to ``scaled_vec``, then classify."""
     classifier.setFeaturesCol("scaled_vec")
+    if classifier.hasParam("standardization"):
+        # The features are scaled already; row weights must not rescale the penalty.
+        classifier.setStandardization(False)
     return Pipeline(
         stages=[
             ArrayToVector(inputCol="features", outputCol="vector"),

@@ -51,7 +51,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # An empty partitioned table holds no file that tells its columns.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def read_or_write_table(df: DataFrame, path: str) -> DataFrame:

@@ -35,7 +35,13 @@ def _index_text(entry: Column) -> Column:
 
 
 def _value_text(entry: Column) -> Column:
-    return F.substring(entry, F.instr(entry, ":") + 1, 1 << 20)
+    return F.substring(entry, F.instr(entry, ":") + 1, F.length(entry))
+
+
+def _index(entry: Column) -> Column:
+    """The 1-based index as bigint, whatever zeros lead it; null if it is 0 or far too large."""
+    digits = F.ltrim(_index_text(entry), F.lit("+0"))
+    return F.when(F.length(digits) <= 10, digits.try_cast("bigint"))
 
 
 def tokenised(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -76,11 +82,10 @@ def reason(tok: DataFrame) -> Column:
         entries,
         lambda e: ~(
             _index_text(e).rlike(INDEX_PATTERN)
-            & (F.length(_index_text(e)) <= 10)
-            & F.coalesce(_index_text(e).cast("bigint").between(1, MAX_INDEX), F.lit(False))
+            & F.coalesce(_index(e).between(1, MAX_INDEX), F.lit(False))
         ),
     )
-    idx = F.transform(entries, lambda e: F.when(F.length(_index_text(e)) <= 10, _index_text(e).cast("bigint")))
+    idx = F.transform(entries, _index)
     n = F.size(idx)
     unsorted = F.exists(
         F.zip_with(F.slice(idx, 2, F.greatest(n - 1, F.lit(0))), F.slice(idx, 1, F.greatest(n - 1, F.lit(0))), lambda a, b: a <= b),
@@ -118,7 +123,7 @@ def checked_lines(lines: DataFrame) -> DataFrame:
             "line_no",
             "reason",
             F.when(valid, F.col("_tokens")[0].cast("double")).alias("label"),
-            F.when(valid, F.transform("_entries", lambda e: (_index_text(e).cast("int") - 1))).alias("indices"),
+            F.when(valid, F.transform("_entries", lambda e: (_index(e).cast("int") - 1))).alias("indices"),
             F.when(valid, F.transform("_entries", lambda e: _value_text(e).cast("double"))).alias("values"),
         )
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,9 +23,12 @@ def write_batch(df: DataFrame, log_dir: str, batch_id: int) -> None:
 def read_log(spark: SparkSession, log_dir: str, schema: T.StructType) -> DataFrame:
     """Every change with its ``batch_id``; empty when nothing was written yet."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    if not os.path.isdir(log_dir) and not log_dir.startswith(("hdfs:", "s3", "gs:", "abfs")):
+    try:
+        return spark.read.schema(full).option("basePath", log_dir).parquet(log_dir)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).option("basePath", log_dir).parquet(log_dir)
 
 
 def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
