@@ -17,7 +17,7 @@ END = "\n<|end|>\n"
 
 # States of a legal chat: nothing yet, or the role of the last turn.
 EMPTY, SYSTEM, USER, ASSISTANT = range(4)
-MERGE, INSERT, RELABEL, NAME = 2, 5, 4, 1
+MERGE, INSERT, RELABEL, NAME = 2, 3, 4, 1
 
 # (state before, role given to the turn) -> (state after, cost, action)
 STEPS = {

@@ -190,7 +190,7 @@ def score_quality(
     sample = sample.orderBy(F.xxhash64("_id"), "_id").limit(max_labelled).toPandas()
     truth = sample["label"].to_numpy(np.int64)
     network, constant = None, float(truth.mean()) if len(truth) else 0.5
-    if 0 < constant < 1:
+    if len(np.unique(truth)) == 2:
         inputs = np.frombuffer(b"".join(sample["pooled"]), np.float32).reshape(len(truth), -1)
         network = train(inputs, truth, seed)
 
