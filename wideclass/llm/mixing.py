@@ -89,12 +89,16 @@ def mix_sources(
     marked = docs.withColumns(marks | {"_key": key})
     place = F.shiftrightunsigned(F.xxhash64("_key", "_whole"), 2)  # in an epoch's random order
     rows = marked.select("_key", *own, tokens.alias("tokens"))
-    rows = write_table(rows, new_run_dir(docs.sparkSession, "mixing"))
+    folder = new_run_dir(docs.sparkSession, "mixing")
+    rows = write_table(rows, f"{folder}/tokens")
     leaves = rows.groupBy(*own).agg(F.sum("tokens").alias("tokens"))
     plan = leaf_budgets(leaves, own, weights or {}, total, epochs)
     whole = F.floor(F.col("budget") / F.greatest("tokens", F.lit(1)))
     rest = F.col("budget") - whole * F.col("tokens")
     plan = plan.select(*own, whole.cast("int").alias("_whole"), rest.alias("_rest"))
+    # Spark sees the size of a written plan, a row per leaf, and need not deal out
+    # the documents by source to join it, unless there are very many leaves.
+    plan = write_table(plan, f"{folder}/budgets")
 
     # The order of the last epoch is cut into slots; only the slot where the
     # budget ends is looked at document by document.
@@ -109,6 +113,7 @@ def mix_sources(
     inside = inside.withColumn("_sum", F.col("_before") + F.coalesce(F.sum("tokens").over(upto), F.lit(0)))
     ends = inside.where("_sum < _rest").groupBy(*own).agg(F.max("_at").alias("_end"))
     plan = plan.join(ends, own, "left").select(*own, "_whole", F.coalesce("_end", F.lit(-1)).alias("_end"))
+    plan = write_table(plan, f"{folder}/plan")
 
     count = F.col("_whole") + (place <= F.col("_end")).cast("int")
     drawn = F.when(count > 0, F.sequence(F.lit(0), count - 1))

@@ -15,11 +15,13 @@ from pyspark.sql.types import StructField, StructType
 SLICE_BYTES = 16 << 20  # a longer single text is a slice of its own
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``SLICE_BYTES`` of text, never cutting a text."""
+def text_slices(
+    batches: Iterator[pa.RecordBatch], text: str, size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``size`` bytes of text, never cutting a text."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
-        group = np.cumsum(sizes) // SLICE_BYTES
+        group = np.cumsum(sizes) // size
         edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
         for low, high in zip(edges, edges[1:]):
             if high > low:
@@ -32,11 +34,13 @@ def map_texts(
     text: str,
     made: dict[str, pa.DataType],
     function: Callable[[list[str]], list],
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """``keep`` columns of ``docs`` followed by what ``function`` makes of the texts.
 
     ``function`` takes a list of texts (null becomes empty) and returns one
-    list of values for each column in ``made``.
+    list of values for each column in ``made``. It gets about ``slice_bytes`` of
+    text at a time.
     """
     narrow = docs.select(
         *[F.col(f"`{name}`") for name in keep],
@@ -47,7 +51,7 @@ def map_texts(
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "_text"):
+        for batch in text_slices(batches, "_text", slice_bytes):
             values = function(batch.column("_text").to_pylist())
             arrays = [pa.array(v, type=t) for v, t in zip(values, made.values())]
             yield pa.RecordBatch.from_arrays(batch.columns[:-1] + arrays, names=schema.names)

@@ -13,6 +13,9 @@ from wideclass.llm.pieces import cut_ids
 from wideclass.llm.texts import map_texts
 
 
+SLICE_BYTES = 8 << 20  # the ids of a slice and their positions take many times its size
+
+
 @functools.lru_cache(maxsize=1)
 def replay_of(rank_file: bytes) -> MergeReplay:
     """One encoder per Python worker."""
@@ -36,7 +39,8 @@ def encode_documents(
         packed = [ids.tobytes() for ids in cut_ids(replay_of(ranks).encode(texts))]
         return [[len(ids) // 4 for ids in packed], packed]
 
-    return map_texts(docs, [id_col], text_col, {"n_tokens": pa.int64(), "ids": pa.binary()}, encode)
+    made = {"n_tokens": pa.int64(), "ids": pa.binary()}
+    return map_texts(docs, [id_col], text_col, made, encode, SLICE_BYTES)
 
 
 def round_trip_digests(
@@ -61,4 +65,4 @@ def round_trip_digests(
         ]
 
     made = {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}
-    return map_texts(docs, [id_col], text_col, made, digest)
+    return map_texts(docs, [id_col], text_col, made, digest, SLICE_BYTES)
