@@ -168,9 +168,10 @@ def score_quality(
 ) -> DataFrame:
     """Probability that each document deserves label 1.
 
-    Word vectors are gathered from all of ``docs``. The network learns from at
-    most ``max_labelled`` labelled rows, chosen by a hash of their id, none of
-    them held out (see :func:`held_out`). Returns ``id_col``, ``held_out``,
+    Word vectors are gathered from all of ``docs``. The network learns from
+    about ``max_labelled`` labelled ids (all, if there are fewer), chosen by a
+    hash, none of them held out (see :func:`held_out`); an id that repeats is
+    learnt from once. Returns ``id_col``, ``held_out``,
     ``score`` and ``predicted`` (1 if the score reaches ``threshold``) for each
     row. Null texts count as empty and are scored too; labels that are null are
     ignored, and of contradicting labels the commoner counts. Without labels
@@ -186,8 +187,11 @@ def score_quality(
     rows = write_table(map_texts(docs, [id_col], text_col, {"pooled": pa.binary()}, pooled), path)
     known = labels.where(F.col(label_col).isNotNull() & ~held_out(key)).groupBy(key.alias("_id"))
     known = known.agg((F.avg(label_col) >= 0.5).cast("int").alias("label"))
-    sample = rows.join(known, key == F.col("_id")).select("_id", "pooled", "label")
-    sample = sample.orderBy(F.xxhash64("_id"), "_id").limit(max_labelled).toPandas()
+    # A hash threshold keeps the sample bounded without ranking labels in one place.
+    share = max_labelled / max(known.count(), 1)
+    chosen = known.where(F.xxhash64("_id") / 2.0**64 + 0.5 <= share)
+    sample = rows.join(chosen, key == F.col("_id")).groupBy("_id", "label").agg(F.min("pooled").alias("pooled"))
+    sample = sample.toPandas().sort_values("_id")
     truth = sample["label"].to_numpy(np.int64)
     network, constant = None, float(truth.mean()) if len(truth) else 0.5
     if len(np.unique(truth)) == 2:
