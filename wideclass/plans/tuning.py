@@ -8,6 +8,7 @@ cluster, as ``CrossValidator(parallelism=...)`` does.
 from __future__ import annotations
 
 import math
+import statistics
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline
@@ -84,12 +85,31 @@ def nan_to_none(x: float) -> float | None:
     return None if x is None or math.isnan(x) else float(x)
 
 
-def grid_table(spark: SparkSession, cv_model: CrossValidatorModel, grid: list[tuple[float, float]]) -> DataFrame:
+def candidate_scores(pipeline: Pipeline, grid: list[tuple[float, float]], fit: DataFrame, valid: DataFrame) -> list[tuple[int, int, float | None]]:
+    """(n_pos, n_neg, auc) on ``valid`` of each candidate fitted on ``fit``.
+
+    The stages before the classifier do not depend on the candidate, so they
+    are fitted once for all.
+    """
+    *preparation, classifier = pipeline.getStages()
+    prepared = Pipeline(stages=preparation).fit(fit)
+    fit, valid = prepared.transform(fit), prepared.transform(valid)
+    maps = grid_maps(pipeline, grid)
+    return run_parallel([lambda m=m: holdout_auc(classifier.fit(fit, m), valid) for m in maps])
+
+
+def grid_table(
+    spark: SparkSession, pipeline: Pipeline, grid: list[tuple[float, float]], data: DataFrame, k: int = 3, fold_col: str = "fold"
+) -> DataFrame:
     """One row per candidate: its parameters and the mean and population spread of its fold AUCs."""
-    rows = [
-        (i + 1, float(a), float(r), nan_to_none(m), nan_to_none(s))
-        for i, ((a, r), m, s) in enumerate(zip(grid, cv_model.avgMetrics, cv_model.stdMetrics))
+    folds = [
+        candidate_scores(pipeline, grid, data.where(F.col(fold_col) != f), data.where(F.col(fold_col) == f)) for f in range(k)
     ]
+    rows = []
+    for i, (elastic_net, reg_param) in enumerate(grid):
+        aucs = [scores[i][2] for scores in folds]
+        mean = mean_defined(aucs)
+        rows.append((i + 1, elastic_net, reg_param, mean, None if mean is None else statistics.pstdev(aucs)))
     return spark.createDataFrame(rows, "candidate int, elastic_net double, reg_param double, mean_auc double, std_auc double")
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,18 +32,15 @@ def _grid_pipeline():
     return standardised_pipeline(models.logistic(max_iter=GRID_MAX_ITER))
 
 
-def _tuned(prep: Prepared):
-    """(pipeline, cross-validated model, grid rows, training side with folds)."""
-    pipeline = _grid_pipeline()
+def _tuned(prep: Prepared) -> tuple[DataFrame, DataFrame]:
+    """(grid rows, training side with folds)."""
     data = prep.train_folds(TUNED_RATIO, 3)
-    cv_model = tuning.cross_validated(pipeline, tuning.grid_maps(pipeline, tuning.ELASTIC_NET_GRID), data)
-    grid = tuning.grid_table(prep.spark, cv_model, tuning.ELASTIC_NET_GRID)
-    return pipeline, cv_model, grid, data
+    return tuning.grid_table(prep.spark, _grid_pipeline(), tuning.ELASTIC_NET_GRID, data), data
 
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and spread of fold AUCs for each elastic-net candidate."""
-    return _tuned(prepare_training(spark, data_dir, "grid_search"))[2]
+    return _tuned(prepare_training(spark, data_dir, "grid_search"))[0]
 
 
 def best_params(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,21 +48,20 @@ def best_params(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.best_candidate(grid_search(spark, data_dir))
 
 
-def _winner_model(prep: Prepared):
+def winner_model(prep: Prepared):
     """(winner row, its unit refitted on the whole training side)."""
-    pipeline, cv_model, grid, data = _tuned(prep)
+    grid, data = _tuned(prep)
     best = tuning.best_candidate(grid).first()
-    metrics = [m if not math.isnan(m) else -math.inf for m in cv_model.avgMetrics]
-    if best is not None and metrics.index(max(metrics)) == best.candidate - 1:
-        return best, cv_model.bestModel
-    alpha, reg = (best.elastic_net, best.reg_param) if best is not None else tuning.ELASTIC_NET_GRID[0]
-    return best, pipeline.fit(data, tuning.grid_maps(pipeline, [(alpha, reg)])[0])
+    if best is None:
+        raise ValueError("no candidate has an AUC: a fold lacks one of the classes")
+    pipeline = _grid_pipeline()
+    return best, pipeline.fit(data, tuning.grid_maps(pipeline, [(best.elastic_net, best.reg_param)])[0])
 
 
 def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning candidate refitted on the training side: its terms."""
     prep = prepare_training(spark, data_dir, "best_model")
-    best, model = _winner_model(prep)
+    best, model = winner_model(prep)
     terms = models.logistic_terms(spark, model.stages[-1], prep.names)
     return terms.select("term", "coefficient", F.lit(best.elastic_net).alias("elastic_net"), F.lit(best.reg_param).alias("reg_param"))
 
@@ -78,15 +72,8 @@ def train_validation_search(spark: SparkSession, data_dir: str) -> DataFrame:
     train = prep.train_side(TUNED_RATIO, vector=False)
     u = uniform_hash("tvs", F.col("ID"))
     fit, valid = train.where(u < TVS_RATIO), train.where(u >= TVS_RATIO)
-    pipeline = _grid_pipeline()
-    maps = tuning.grid_maps(pipeline, tuning.ELASTIC_NET_GRID)
     n_fit = fit.count()
-
-    def one(i: int):
-        model = pipeline.fit(fit, maps[i])
-        return tuning.holdout_auc(model, valid)
-
-    results = tuning.run_parallel([lambda i=i: one(i) for i in range(len(maps))])
+    results = tuning.candidate_scores(_grid_pipeline(), tuning.ELASTIC_NET_GRID, fit, valid)
     rows = [
         (i + 1, a, r, n_fit, n_pos + n_neg, auc)
         for i, ((a, r), (n_pos, n_neg, auc)) in enumerate(zip(tuning.ELASTIC_NET_GRID, results))

@@ -12,7 +12,7 @@ from wideclass.operators.counts import balancing_ratio, with_class_weights
 from wideclass.operators.split import assign_fold
 from wideclass.plans import tuning
 from wideclass.plans.prepared import Prepared, prepare_training
-from wideclass.plans.tuning_jobs import TUNED_RATIO, _winner_model, projected_sides
+from wideclass.plans.tuning_jobs import TUNED_RATIO, projected_sides, winner_model
 from wideclass.plans.units import CHECKED_IN_REG, positive_probability
 from wideclass.session import write_table
 
@@ -100,7 +100,7 @@ def tuned_logistic_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     matrix next to the run's other tables.
     """
     prep = prepare_training(spark, data_dir, "tuned_logistic_workflow")
-    best, model = _winner_model(prep)
+    best, model = winner_model(prep)
     train = prep.train_side(TUNED_RATIO, vector=False)
     test = prep.sides(TUNED_RATIO, vector=False)[1]
     scored = write_table(
