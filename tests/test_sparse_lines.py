@@ -1,8 +1,12 @@
 import math
 import re
 
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
+from tests.helpers import brute_auc
+from wideclass.operators.features import with_vector
+from wideclass.plans import sparse_jobs
 from wideclass.sources import sparse_lines as sl
 
 NUM = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
@@ -109,3 +113,18 @@ def test_an_empty_table_gives_no_rows(spark, tmp_path):
 
     empty = spark.createDataFrame([], "a int, b string")
     assert write_table(empty, str(tmp_path / "empty"), ["b"]).count() == 0
+
+
+def test_sparse_vectors_fit_like_dense_rows(spark, sf001, tmp_path):
+    parsed, _ = sparse_jobs.scan_lines(spark, sf001, "test_sparse_fit")
+    vectors = sparse_jobs.sparse_vectors(parsed, str(tmp_path / "vectors"))
+    dense = with_vector(sparse_jobs.dense_lines(parsed))
+    one = vectors.orderBy("line_id").first().vector
+    assert isinstance(one, SparseVector) and list(one.toArray()) == list(dense.orderBy("line_id").first().features)
+
+    terms = {r.term: r.coefficient for r in sparse_jobs.libsvm_logistic_workflow(spark, sf001).collect()}
+    width = len(one)
+    assert terms.keys() == {"intercept", *(f"f{i}" for i in range(width))}
+    weights = [terms[f"f{i}"] for i in range(width)]
+    scored = [(sum(weights[i] * v for i, v in zip(r.indices, r["values"])), r.label) for r in parsed.collect()]
+    assert brute_auc(scored) > 0.6

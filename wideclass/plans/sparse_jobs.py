@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wideclass.operators import models
 from wideclass.session import new_run_dir, read_table, write_table
@@ -51,21 +53,40 @@ def _width(parsed: DataFrame) -> int:
     return int(row[0][0]) if row else 0
 
 
-def _vectors(parsed: DataFrame) -> DataFrame:
-    return dense_lines(parsed).withColumn("vector", array_to_vector("features"))
+VECTOR_SCHEMA = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("label", T.DoubleType()),
+        T.StructField("vector", VectorUDT()),
+    ]
+)
+
+
+def sparse_vectors(parsed: DataFrame, path: str) -> DataFrame:
+    """``line_id, label, vector``: parsed lines as sparse ML vectors, written at ``path``.
+
+    No built-in function makes a sparse vector from arrays. A vector is stored
+    as the struct (type 0, size, indices, values), so the struct is written and
+    read back as vectors, without Python for each row.
+    """
+    vector = F.struct(
+        F.lit(0).cast("tinyint").alias("type"), F.col("num_features").alias("size"), F.col("indices"), F.col("values")
+    )
+    write_table(parsed.select(F.col("line_id").cast("bigint"), "label", vector.alias("vector")), path)
+    return parsed.sparkSession.read.schema(VECTOR_SCHEMA).parquet(path)
 
 
-def _softmax_model(parsed: DataFrame):
-    lr = models.logistic(reg_param=0.3, elastic_net=0.8, max_iter=10, family="multinomial")
-    return lr.fit(_vectors(parsed))
+def _softmax_model(vectors: DataFrame):
+    return models.logistic(reg_param=0.3, elastic_net=0.8, max_iter=10, family="multinomial").fit(vectors)
 
 
 def logistic_multinomial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Softmax regression on the lines; class probabilities per line."""
     parsed, _ = scan_lines(spark, data_dir, "logistic_multinomial")
-    model = _softmax_model(parsed)
+    vectors = sparse_vectors(parsed, f"{new_run_dir(spark, 'logistic_multinomial')}/vectors")
+    model = _softmax_model(vectors)
     prob = vector_to_array("probability")
-    scored = model.transform(_vectors(parsed))
+    scored = model.transform(vectors)
     return scored.select(
         "line_id",
         "label",
@@ -78,7 +99,7 @@ def logistic_multinomial(spark: SparkSession, data_dir: str) -> DataFrame:
 def multinomial_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The softmax model's coefficient matrix and intercepts, one row per class and term."""
     parsed, _ = scan_lines(spark, data_dir, "multinomial_coefficients")
-    model = _softmax_model(parsed)
+    model = _softmax_model(sparse_vectors(parsed, f"{new_run_dir(spark, 'multinomial_coefficients')}/vectors"))
     return models.multinomial_terms(spark, model, [f"f{i}" for i in range(_width(parsed))])
 
 
@@ -87,7 +108,8 @@ def libsvm_logistic_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     iterations on all valid lines and report its terms."""
     parsed, quarantine = scan_lines(spark, data_dir, "libsvm_logistic_workflow")
     parsed.orderBy("line_id").limit(2).show(truncate=100)
-    model = models.logistic(reg_param=0.0, elastic_net=0.0, max_iter=10).fit(_vectors(parsed))
+    vectors = sparse_vectors(parsed, f"{new_run_dir(spark, 'libsvm_logistic_workflow')}/vectors")
+    model = models.logistic(reg_param=0.0, elastic_net=0.0, max_iter=10).fit(vectors)
     return models.logistic_terms(spark, model, [f"f{i}" for i in range(_width(parsed))])
 
 
