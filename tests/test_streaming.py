@@ -19,14 +19,14 @@ def land(spark, rows, schema, folder):
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
 
 
-def run_feedback(spark, landing, feed_keys, root, ck):
+def run_feedback(spark, landing, log_dir, ck):
     schema = spark.read.parquet(landing).schema
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
-    run_to_end(counts.start_feedback_counts(stream, feed_keys, root, ck))
+    run_to_end(counts.start_feedback_counts(stream, log_dir, ck))
 
 
 def test_label_counts_retract_replaced_verdicts(spark, tmp_path):
-    landing, root, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    landing, log_dir, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     feed_keys = spark.createDataFrame([(1, JAN), (2, JAN), (4, FEB)], "ID bigint, snapshot_at timestamp")
     # Invented verdicts, delivered in three batches with a restart before the last.
     land(spark, [(1, 1, JAN, 0, day(40), "survey"), (2, 2, JAN, 1, day(40), "branch")], FEEDBACK_SCHEMA, landing)
@@ -41,14 +41,18 @@ def test_label_counts_retract_replaced_verdicts(spark, tmp_path):
         FEEDBACK_SCHEMA,
         landing,
     )
-    run_feedback(spark, landing, feed_keys, root, ck)
+    run_feedback(spark, landing, log_dir, ck)
     land(spark, [(6, 1, JAN, 0, day(60), "survey"), (7, 4, FEB, 1, day(70), "call_center")], FEEDBACK_SCHEMA, landing)
-    run_feedback(spark, landing, feed_keys, root, ck)
-    got = {r.snapshot_at: (r.n_labels, r.n_positive, r.n_orphan) for r in counts.current_monthly_counts(spark, root).collect()}
+    run_feedback(spark, landing, log_dir, ck)
+    got = {r.snapshot_at: (r.n_labels, r.n_positive, r.n_orphan) for r in counts.current_monthly_counts(spark, log_dir, feed_keys).collect()}
     # January: key 1 (1, newest), key 3 (1, orphan); key 2 dropped. February: key 4.
     assert got == {JAN: (2, 2, 1), FEB: (1, 1, 0)}
-    verdicts = {r.ID: r.TARGET for r in counts.current_verdicts(spark, root).collect()}
+    verdicts = {r.ID: r.TARGET for r in counts.current_verdicts(spark, log_dir).collect()}
     assert verdicts == {1: 1, 3: 1, 4: 1}
+    # Once the profile of key 3 is delivered, its label is no orphan any more.
+    delivered = feed_keys.union(spark.createDataFrame([(3, JAN)], feed_keys.schema))
+    later = counts.current_monthly_counts(spark, log_dir, delivered).collect()
+    assert {r.snapshot_at: r.n_orphan for r in later} == {JAN: 0, FEB: 0}
 
 
 FEED_SCHEMA = "ID bigint, snapshot_at timestamp, received_at timestamp, a double, b double"

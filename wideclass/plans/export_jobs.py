@@ -82,7 +82,7 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` clean rows with the smallest IDs (a top-k, not a full sort)."""
-    clean = prepare_training(spark, data_dir, "preview_rows").clean
+    clean = prepare_training(spark, data_dir, "preview_rows", written=False).clean
     return clean.orderBy("ID").limit(n)
 
 

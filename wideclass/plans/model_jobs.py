@@ -23,23 +23,23 @@ FLAG_CNT_PREFIXES = ("flag_", "cnt_")
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """``ID, side``: the reproducible 60/40 side of every clean row."""
-    return prepare_training(spark, data_dir, "train_test_split").with_side(0.6).select("ID", "side")
+    return prepare_training(spark, data_dir, "train_test_split", written=False).with_side(0.6).select("ID", "side")
 
 
 def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """``ID, fold``: one of three folds for every training-side row."""
-    return prepare_training(spark, data_dir, "kfold_assign").train_folds(0.6, 3).select("ID", "fold")
+    return prepare_training(spark, data_dir, "kfold_assign", written=False).train_folds(0.6, 3).select("ID", "fold")
 
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All, negative and positive rows of the training side."""
-    prep = prepare_training(spark, data_dir, "class_counts")
+    prep = prepare_training(spark, data_dir, "class_counts", written=False)
     return count_classes(prep.train_side(vector=False))
 
 
 def balancing_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positive share of the training side plus 0.03; fails when undefined or outside (0, 1)."""
-    prep = prepare_training(spark, data_dir, "balancing_ratio")
+    prep = prepare_training(spark, data_dir, "balancing_ratio", written=False)
     return ratio_of(prep.train_side(vector=False))
 
 
@@ -206,16 +206,19 @@ def score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def staged_unit(prep: Prepared):
-    """The ridge unit fitted on the training side and saved under the run folder."""
+def staged_unit(prep: Prepared, unit_path: str | None = None):
+    """The ridge unit fitted on the training side and saved at ``unit_path`` (default: under the run folder)."""
     train = prep.train_side(vector=False)
-    return fit_and_save(ridge_unit(), train, prep.path("ridge_unit"))
+    return fit_and_save(ridge_unit(), train, unit_path or prep.path("ridge_unit"))
 
 
-def staged_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test rows scored by the ridge unit fitted on the training side only."""
+def staged_model_fit(spark: SparkSession, data_dir: str, unit_path: str | None = None) -> DataFrame:
+    """Test rows scored by the ridge unit fitted on the training side only.
+
+    The unit is kept at ``unit_path``, a new path, for the jobs that score the feed.
+    """
     prep = prepare_training(spark, data_dir, "staged_model_fit")
-    unit = staged_unit(prep)
+    unit = staged_unit(prep, unit_path)
     _, test = split(prep.clean, 0.6)
     return positive_probability(unit.transform(test)).select("ID", "label", "score")
 

@@ -56,9 +56,11 @@ def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feature_catalog")
 
 
-def prepare_training(spark: SparkSession, data_dir: str, job: str) -> Prepared:
+def prepare_training(spark: SparkSession, data_dir: str, job: str, written: bool = True) -> Prepared:
     """Validate and clean ``satisfaction_train`` and write the results.
 
+    A job that reads the clean rows only once passes ``written=False``, which
+    leaves the write out.
     Raises ``SchemaMismatch`` when the export does not match the catalog.
     """
     layout = catalog_layout(load_catalog(spark, data_dir))
@@ -70,7 +72,7 @@ def prepare_training(spark: SparkSession, data_dir: str, job: str) -> Prepared:
         "status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
     # One write: the clean table and the quarantine table are its two partitions.
-    table = write_table(checked, os.path.join(run_dir, "training_table"), partition_by=["status"])
+    table = write_table(checked, os.path.join(run_dir, "training_table"), partition_by=["status"]) if written else checked
     clean = clean_rows(table.where(F.col("status") == "clean"))
     quarantine = quarantined_rows(table.where(F.col("status") == "quarantine"))
     return Prepared(spark, data_dir, run_dir, names, clean, quarantine)

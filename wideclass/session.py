@@ -55,16 +55,6 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def read_or_write_table(df: DataFrame, path: str) -> DataFrame:
-    """The table at ``path`` if one was written there before, else ``df`` written there."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        return df.sparkSession.read.parquet(path)
-    except AnalysisException:
-        return write_table(df, path)
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from ``data_dir``."""
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wideclass.plans.feed_jobs import monthly_label_counts
 from wideclass.sources.feedback import LABEL_KEY
 from wideclass.streaming.changelog import latest_per_key, read_log, write_batch
 
@@ -18,17 +17,6 @@ VERDICT_SCHEMA = T.StructType(
         T.StructField("ID", T.LongType()),
         T.StructField("snapshot_at", T.TimestampType()),
         T.StructField("TARGET", T.IntegerType()),
-        T.StructField("orphan", T.BooleanType()),
-        T.StructField("deleted", T.BooleanType()),
-    ]
-)
-
-DELTA_SCHEMA = T.StructType(
-    [
-        T.StructField("snapshot_at", T.TimestampType()),
-        T.StructField("d_labels", T.LongType()),
-        T.StructField("d_positive", T.LongType()),
-        T.StructField("d_orphan", T.LongType()),
     ]
 )
 
@@ -50,8 +38,9 @@ def current_class_counts(spark: SparkSession, log_dir: str) -> DataFrame:
 
 
 VERDICT_STATE = "labelled_us long, hi int, lo int, counted int"
-VERDICT_CHANGE = "ID long, snapshot_at timestamp, old_target int, new_target int"
+VERDICT_CHANGE = "ID long, snapshot_at timestamp, TARGET int"
 NO_VERDICT = -1
+UNKNOWN_TIME = -(2**62)  # a verdict without a time is older than any other
 
 
 def verdict_stream(stream: DataFrame) -> DataFrame:
@@ -61,25 +50,23 @@ def verdict_stream(stream: DataFrame) -> DataFrame:
     # Defined here so that the function travels with the task by value and
     # Python workers need no copy of this package.
     def verdict_changes(key, batches, state):
-        """Fold one key's new verdicts into its state; emit (old, new) when the counted verdict changes.
+        """Fold one key's new verdicts into its state; emit its verdict when that changes.
 
         State: the latest ``labelled_at`` seen, the highest and lowest target at
-        that time, and the verdict currently counted (``-1`` for none). Disagreeing
+        that time, and the verdict last emitted (``-1`` for none). Disagreeing
         targets at the latest time leave the key without a verdict.
         """
         import pandas as pd
 
-        rows = pd.concat(list(batches))
-        t = int(rows["labelled_us"].max())
-        at_t = rows.loc[rows["labelled_us"] == t, "TARGET"]
-        hi, lo = int(at_t.max()), int(at_t.min())
-        counted = no_verdict
-        if state.exists:
-            t0, hi0, lo0, counted = state.get
-            if t0 > t:
-                t, hi, lo = t0, hi0, lo0
-            elif t0 == t:
-                hi, lo = max(hi, hi0), min(lo, lo0)
+        t, hi, lo, counted = state.get if state.exists else (None, None, None, no_verdict)
+        for rows in batches:  # one at a time: a key may have very many rows
+            newest = int(rows["labelled_us"].max())
+            targets = rows.loc[rows["labelled_us"] == newest, "TARGET"]
+            high, low = int(targets.max()), int(targets.min())
+            if t is None or newest > t:
+                t, hi, lo = newest, high, low
+            elif newest == t:
+                hi, lo = max(hi, high), min(lo, low)
         verdict = hi if hi == lo else no_verdict
         state.update((t, hi, lo, verdict))
         if verdict != counted:
@@ -87,89 +74,46 @@ def verdict_stream(stream: DataFrame) -> DataFrame:
                 {
                     "ID": [key[0]],
                     "snapshot_at": [key[1]],
-                    "old_target": pd.array([None if counted == no_verdict else counted], dtype="Int32"),
-                    "new_target": pd.array([None if verdict == no_verdict else verdict], dtype="Int32"),
+                    "TARGET": pd.array([None if verdict == no_verdict else verdict], dtype="Int32"),
                 }
             )
 
     no_verdict = NO_VERDICT
     rows = (
-        stream.dropDuplicates(["feedback_id"])
-        .where(F.col("TARGET").isNotNull())
-        .select(*LABEL_KEY, F.col("TARGET").cast("int").alias("TARGET"), F.unix_micros("labelled_at").alias("labelled_us"))
+        stream.where(F.col("TARGET").isNotNull())
+        .dropDuplicates(["feedback_id"])
+        .select(
+            *LABEL_KEY,
+            F.col("TARGET").cast("int").alias("TARGET"),
+            F.coalesce(F.unix_micros("labelled_at"), F.lit(UNKNOWN_TIME)).alias("labelled_us"),
+        )
     )
     return rows.groupBy(*LABEL_KEY).applyInPandasWithState(
         verdict_changes, VERDICT_CHANGE, VERDICT_STATE, "update", GroupStateTimeout.NoTimeout
     )
 
 
-def start_feedback_counts(stream: DataFrame, feed_keys: DataFrame, root: str, checkpoint_dir: str):
-    """Maintain monthly label counts, retracting a key's old verdict when it changes.
+def start_feedback_counts(stream: DataFrame, log_dir: str, checkpoint_dir: str):
+    """Keep the current verdict of every key; a replaced verdict leaves the counts.
 
-    The per-key state store knows the verdict each key currently counts, so a
-    batch needs only its own changes: minus the old verdict, plus the new.
-    The delivered keys of the feed are written once and joined to each batch
-    to mark orphans.
+    The per-key state store knows the verdict last emitted, so a batch writes
+    only the keys whose verdict it changed.
     """
-    from wideclass.session import read_or_write_table
-
-    delivered = read_or_write_table(
-        feed_keys.select(*LABEL_KEY).distinct().withColumn("_delivered", F.lit(True)), os.path.join(root, "feed_keys")
-    )
-    verdict_log = os.path.join(root, "verdicts")
-    delta_log = os.path.join(root, "monthly_deltas")
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.join(delivered, LABEL_KEY, "left").withColumn("orphan", F.col("_delivered").isNull()).persist()
-
-        def contribution(target: str, sign: int) -> DataFrame:
-            live = changes.where(F.col(target).isNotNull())
-            return live.select(
-                "snapshot_at",
-                F.lit(sign).cast("long").alias("d_labels"),
-                F.when(F.col(target) == 1, sign).otherwise(0).cast("long").alias("d_positive"),
-                F.when(F.col("orphan"), sign).otherwise(0).cast("long").alias("d_orphan"),
-            )
-
-        deltas = contribution("old_target", -1).unionByName(contribution("new_target", 1)).groupBy("snapshot_at").agg(
-            F.sum("d_labels").alias("d_labels"), F.sum("d_positive").alias("d_positive"), F.sum("d_orphan").alias("d_orphan")
-        )
-        write_batch(deltas, delta_log, batch_id)
-        write_batch(
-            changes.select(
-                *LABEL_KEY, F.col("new_target").alias("TARGET"), "orphan", F.col("new_target").isNull().alias("deleted")
-            ),
-            verdict_log,
-            batch_id,
-        )
-        changes.unpersist()
-
     return (
         verdict_stream(stream)
         .writeStream.outputMode("update")
-        .foreachBatch(sink)
+        .foreachBatch(lambda batch, batch_id: write_batch(batch, log_dir, batch_id))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
 
 
-def current_verdicts(spark: SparkSession, root: str) -> DataFrame:
+def current_verdicts(spark: SparkSession, log_dir: str) -> DataFrame:
     """The current label table: the newest verdict of every key that has one."""
-    latest = latest_per_key(read_log(spark, os.path.join(root, "verdicts"), VERDICT_SCHEMA), LABEL_KEY)
-    return latest.where(~F.col("deleted")).select(*LABEL_KEY, "TARGET", "orphan")
+    return latest_per_key(read_log(spark, log_dir, VERDICT_SCHEMA), LABEL_KEY).where(F.col("TARGET").isNotNull())
 
 
-def current_monthly_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly counts as the sum of all deltas; months that fell to zero drop out."""
-    deltas = read_log(spark, os.path.join(root, "monthly_deltas"), DELTA_SCHEMA)
-    sums = deltas.groupBy("snapshot_at").agg(
-        F.sum("d_labels").alias("n_labels"), F.sum("d_positive").alias("n_positive"), F.sum("d_orphan").alias("n_orphan")
-    )
-    return sums.where(F.col("n_labels") > 0).select(
-        "snapshot_at",
-        F.col("n_labels").cast("bigint"),
-        F.col("n_positive").cast("bigint"),
-        (F.col("n_positive") / F.col("n_labels")).alias("positive_rate"),
-        F.col("n_orphan").cast("bigint"),
-    )
+def current_monthly_counts(spark: SparkSession, log_dir: str, feed_keys: DataFrame) -> DataFrame:
+    """Monthly counts of the current verdicts; orphans are those whose key ``feed_keys`` lacks by now."""
+    return monthly_label_counts(current_verdicts(spark, log_dir), feed_keys)

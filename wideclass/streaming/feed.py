@@ -64,17 +64,20 @@ def feed_winners(stream: DataFrame, feature_cols: list[str]) -> DataFrame:
     def fold(key, batches, state):
         import pandas as pd
 
-        rows = pd.concat(list(batches), ignore_index=True)
-        best = rows.loc[rows["received_us"].idxmax()]
-        t0, n0 = state.get if state.exists else (None, 0)
-        n = int(n0 + len(rows))
-        newer = t0 is None or int(best["received_us"]) > t0
-        state.update((int(best["received_us"]) if newer else t0, n))
+        t, n = state.get if state.exists else (None, 0)
+        best = None
+        for rows in batches:  # one at a time: a key may have very many deliveries
+            n += len(rows)
+            newest = rows.loc[rows["received_us"].idxmax()]
+            if t is None or int(newest["received_us"]) > t:
+                t, best = int(newest["received_us"]), newest
+        newer = best is not None
+        state.update((t, n))
         yield pd.DataFrame(
             {
                 "ID": [key[0]],
                 "snapshot_us": [key[1]],
-                "received_us": [int(best["received_us"]) if newer else None],
+                "received_us": [t if newer else None],
                 "n_deliveries": [n],
                 "features": [list(best["features"]) if newer else None],
                 "deleted": [bool(best["has_null"]) if newer else None],
