@@ -22,8 +22,19 @@ def unit(elastic_net, reg_param):
     return standardised_pipeline(models.logistic(reg_param=reg_param, elastic_net=elastic_net, max_iter=10))
 
 
-def test_grid_means_and_the_refitted_winner(spark, sf001):
-    grid = {r.candidate: r for r in tuning_jobs.grid_search(spark, sf001).collect()}
+@pytest.fixture(scope="module")
+def searched(spark, sf001):
+    """The grid of candidates, searched once for all tests."""
+    return tuning_jobs.grid_search(spark, sf001)
+
+
+@pytest.fixture
+def reuse_grid(searched, monkeypatch):
+    monkeypatch.setattr(tuning_jobs.tuning, "grid_table", lambda *args, **options: searched)
+
+
+def test_grid_means_and_the_refitted_winner(spark, sf001, searched, reuse_grid):
+    grid = {r.candidate: r for r in searched.collect()}
     assert {c: (r.elastic_net, r.reg_param) for c, r in grid.items()} == {1: (0.5, 0.05), 2: (0.5, 0.01), 3: (1.0, 0.05), 4: (1.0, 0.01)}
     data = prepare_training(spark, sf001, "test_grid").train_folds(0.7, 3)
     aucs = [auc_of(unit(0.5, 0.01).fit(data.where(F.col("fold") != f)), data.where(F.col("fold") == f)) for f in range(3)]
@@ -63,7 +74,7 @@ def test_component_sweep_and_component_workflow(spark, sf001):
     assert (whole["n_train"], whole["n_test"]) == (sweep[300].n_train, sweep[300].n_test)
 
 
-def test_tuned_workflow_metrics_fit_together(spark, sf001):
+def test_tuned_workflow_metrics_fit_together(spark, sf001, reuse_grid):
     m = {r.metric: r.value for r in workflows.tuned_logistic_workflow(spark, sf001).collect()}
     assert m["tp"] + m["fp"] + m["tn"] + m["fn"] == m["n_test"]
     recalls = m["tp"] / (m["tp"] + m["fn"]), m["tn"] / (m["tn"] + m["fp"])
