@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wideclass.llm import (
     chat,
     mixing,
+    packing,
     pivot_search,
     projection_forest,
     quality,
@@ -48,6 +49,15 @@ def token_store_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_store.store_index(spark, path)
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document's tokens in sequences of 2,048, with a checksum of the ids."""
+    docs = read_table(spark, data_dir, "documents")
+    packed = packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), 2048)
+    return packed.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicates(read_table(spark, data_dir, "documents"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ SPACE_THEN_SPACE = re.compile(r" (?=\s|\Z)")
 SPACE_RUN = re.compile(r"\s (?:\s|\Z)")
 
 MARKS = ",."
+REMEMBERED_WORDS = 400_000
 
 Ids = tuple[np.ndarray, np.ndarray]  # ids of many texts in a row, and how many each has
 
@@ -80,13 +82,21 @@ def chain(table: Ids, starts: np.ndarray, sequence: np.ndarray, lengths: np.ndar
     return ids[place], np.diff(np.concatenate([[0], upto])[np.cumsum(lengths)], prepend=0)
 
 
+def as_list(words: pa.Array) -> list[str]:
+    """Words without spaces as Python strings; one split is much faster than a value at a time."""
+    if not len(words):
+        return []
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words.cast(pa.string())), " ")
+    return joined[0].as_py().split(" ")
+
+
 def encode_marked(words: list[str], encode_each, encode_words) -> Ids:
     """As ``encode_words``, but a comma or full stop after a letter, always a token
     apart, does not make another word."""
     marked = np.array([w[-1] in MARKS and w[-2:-1].isalpha() for w in words], bool)
     bare = [w[:-1] if m else w for w, m in zip(words, marked.tolist())]
     coded = pc.dictionary_encode(pa.array(bare, pa.large_string()))
-    ids, counts = encode_words(coded.dictionary.to_pylist())
+    ids, counts = encode_words(as_list(coded.dictionary))
     mark_ids, mark_counts = encode_each(list(MARKS))
     counts = np.concatenate([counts, mark_counts])
     lengths = 1 + marked
@@ -96,6 +106,37 @@ def encode_marked(words: list[str], encode_each, encode_words) -> Ids:
     return chain((np.concatenate([ids, mark_ids]), counts), np.cumsum(counts) - counts, sequence, lengths)
 
 
+class WordMemory:
+    """Ids of words met before, so that a batch encodes only the words new to its worker.
+
+    Holds at most ``limit`` words beside those of one batch, and starts afresh
+    when it is full.
+    """
+
+    def __init__(self, encode, limit: int = REMEMBERED_WORDS):
+        self.encode, self.limit = encode, limit
+        self.forget()
+
+    def forget(self) -> None:
+        self.place: dict[str, int] = {}
+        self.ids, self.counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def __call__(self, words: list[str]) -> Ids:
+        """Ids of distinct ``words`` and how many each has."""
+        if len(self.place) > self.limit:
+            self.forget()
+        where = np.fromiter(map(self.place.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(where < 0)
+        if len(new):
+            unknown = [words[i] for i in new.tolist()]
+            ids, counts = self.encode(unknown)
+            where[new] = len(self.place) + np.arange(len(new))
+            self.place.update(zip(unknown, where[new].tolist()))
+            self.ids, self.counts = np.concatenate([self.ids, ids]), np.concatenate([self.counts, counts])
+        starts = np.cumsum(self.counts) - self.counts
+        return chain((self.ids, self.counts), starts, where, np.ones(len(words), np.int64))
+
+
 def cut_ids(found: Ids) -> list[np.ndarray]:
     """One array of ids for each text."""
     ids, counts = found
