@@ -83,7 +83,9 @@ def test_words_are_encoded_as_in_whole_texts():
     want = [e.ids for e in Tokenizer.from_file(DEFINITION).encode_batch(texts, add_special_tokens=False)]
     for _ in range(2):  # the second time, every word is remembered
         assert [ids.tolist() for ids in encoder.encode(texts)] == want
-    encoder.memory.limit = 1
+    with open(DEFINITION, encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+    encoder.memory.limit = 1  # too small to remember anything
     assert [ids.tolist() for ids in encoder.encode(texts)] == want
     assert encoder.encode([]) == []
 

@@ -20,7 +20,7 @@ SPACE_THEN_SPACE = re.compile(r" (?=\s|\Z)")
 SPACE_RUN = re.compile(r"\s (?:\s|\Z)")
 
 MARKS = ",."
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 500_000
 
 Ids = tuple[np.ndarray, np.ndarray]  # ids of many texts in a row, and how many each has
 
@@ -48,7 +48,7 @@ def encode_by_piece(
     ends = np.asarray(split.offsets)
     coded = pc.dictionary_encode(split.values)
     piece = coded.indices.to_numpy().copy()
-    words = coded.dictionary.to_pylist()
+    words = as_list(coded.dictionary)
     first = ends[:-1]
 
     # The opening piece of a text has no space before it, and so is a piece of its own.
@@ -106,35 +106,57 @@ def encode_marked(words: list[str], encode_each, encode_words) -> Ids:
     return chain((np.concatenate([ids, mark_ids]), counts), np.cumsum(counts) - counts, sequence, lengths)
 
 
+def packed(found: list) -> Ids:
+    """Ids of all encodings of the library in a row, and how many each has."""
+    ids = [np.array(one.ids, np.uint32) for one in found]
+    return np.concatenate([np.zeros(0, np.uint32), *ids]), np.array([len(i) for i in ids], np.int64)
+
+
+def encode_groups(
+    words: list[str],
+    chosen: Callable[[str], bool],
+    encode_chosen: Callable[[list[str]], Ids],
+    encode_others: Callable[[list[str]], Ids],
+) -> Ids:
+    """Encode the ``chosen`` words one way and the others another way."""
+    first = np.array([chosen(word) for word in words], bool)
+    groups = [np.flatnonzero(first), np.flatnonzero(~first)]
+    parts = [
+        encode([words[i] for i in group.tolist()]) for encode, group in zip((encode_chosen, encode_others), groups)
+    ]
+    counts = np.concatenate([part[1] for part in parts])
+    table = np.concatenate([part[0] for part in parts]), counts
+    back = np.argsort(np.concatenate(groups))
+    ids, _ = chain(table, np.cumsum(counts) - counts, back, np.ones(len(words), np.int64))
+    return ids, counts[back]
+
+
 class WordMemory:
     """Ids of words met before, so that a batch encodes only the words new to its worker.
 
-    Holds at most ``limit`` words beside those of one batch, and starts afresh
-    when it is full.
+    Frequent words come early, so a full memory of ``limit`` words keeps those it has.
     """
 
-    def __init__(self, encode, limit: int = REMEMBERED_WORDS):
+    def __init__(self, encode: Callable[[list[str]], Ids], limit: int = REMEMBERED_WORDS):
         self.encode, self.limit = encode, limit
-        self.forget()
-
-    def forget(self) -> None:
         self.place: dict[str, int] = {}
-        self.ids, self.counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        self.known = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def __call__(self, words: list[str]) -> Ids:
         """Ids of distinct ``words`` and how many each has."""
-        if len(self.place) > self.limit:
-            self.forget()
         where = np.fromiter(map(self.place.get, words, repeat(-1)), np.int64, len(words))
+        ids, counts = self.known
         new = np.flatnonzero(where < 0)
         if len(new):
             unknown = [words[i] for i in new.tolist()]
-            ids, counts = self.encode(unknown)
-            where[new] = len(self.place) + np.arange(len(new))
-            self.place.update(zip(unknown, where[new].tolist()))
-            self.ids, self.counts = np.concatenate([self.ids, ids]), np.concatenate([self.counts, counts])
-        starts = np.cumsum(self.counts) - self.counts
-        return chain((self.ids, self.counts), starts, where, np.ones(len(words), np.int64))
+            new_ids, new_counts = self.encode(unknown)
+            where[new] = len(counts) + np.arange(len(new))
+            ids, counts = np.concatenate([ids, new_ids]), np.concatenate([counts, new_counts])
+            room = max(self.limit - len(self.place), 0)
+            self.place.update(zip(unknown[:room], where[new].tolist()))
+            kept = counts[: len(self.place)]
+            self.known = ids[: kept.sum()].copy(), kept.copy()
+        return chain((ids, counts), np.cumsum(counts) - counts, where, np.ones(len(words), np.int64))
 
 
 def cut_ids(found: Ids) -> list[np.ndarray]:

@@ -8,6 +8,7 @@ directly addressable codes.
 from __future__ import annotations
 
 import functools
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -18,11 +19,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wideclass.llm import addressable
-from wideclass.llm.pieces import Ids, cut_ids, encode_by_piece
+from wideclass.llm.pieces import Ids, WordMemory, cut_ids, encode_by_piece, encode_groups, packed
 from wideclass.llm.texts import text_slices
 
 BLOCK_TOKENS = 1 << 20  # a longer single document is a block of its own
 JOINED_WORDS = 10_000
+SLICE_BYTES = 8 << 20
 
 LEVEL = "struct<chunks: binary, more: binary, ranks: binary>"
 STORE_SCHEMA = (
@@ -30,13 +32,24 @@ STORE_SCHEMA = (
 )
 
 
+# A cut before every space, with the space left at the front of its word.
+AT_SPACES = [
+    {"type": "Split", "pattern": {"String": " "}, "behavior": "MergedWithNext", "invert": False},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+
+
 class LibraryEncoder:
-    """Ids of texts by a ``tokenizers`` file, each distinct word of a batch encoded once."""
+    """Ids of texts by a ``tokenizers`` file, each word encoded once while it is remembered."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        # Words of letters alone are never cut further, so they need no search for word borders.
+        plain = {"added_tokens": [], "pre_tokenizer": {"type": "Sequence", "pretokenizers": AT_SPACES}}
+        self.letters = Tokenizer.from_str(json.dumps(json.loads(definition) | plain))
+        self.memory = WordMemory(lambda words: encode_groups(words, str.isalpha, self.encode_letters, self.encode_words))
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.special = [token.content for token in added]
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
@@ -45,14 +58,16 @@ class LibraryEncoder:
         self.opens[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
 
     def encode_each(self, texts: list[str]) -> Ids:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [np.array(one.ids, np.uint32) for one in found]
-        return np.concatenate([np.zeros(0, np.uint32), *ids]), np.array([len(i) for i in ids], np.int64)
+        return packed(self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+
+    def encode_letters(self, words: list[str]) -> Ids:
+        return self.encode_words(words, self.letters)
 
-    def encode_words(self, words: list[str]) -> Ids:
+    def encode_words(self, words: list[str], tokenizer=None) -> Ids:
         """Many words as one text; a token that begins with a space begins the next word."""
         groups = [words[low : low + JOINED_WORDS] for low in range(0, len(words), JOINED_WORDS)]
-        ids, _ = self.encode_each([" " + " ".join(group) for group in groups])
+        texts = [" " + " ".join(group) for group in groups]
+        ids, _ = packed((tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False))
         heads = np.flatnonzero(self.opens[ids])
         if len(heads) != len(words):
             raise ValueError("this tokenizer does not begin a token at every space")
@@ -61,7 +76,7 @@ class LibraryEncoder:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, as the library gives them for the whole text."""
         special = lambda text: any(token in text for token in self.special)
-        return cut_ids(encode_by_piece(texts, self.encode_each, self.encode_words, whole=special))
+        return cut_ids(encode_by_piece(texts, self.encode_each, self.memory, whole=special))
 
 
 @functools.lru_cache(maxsize=1)
@@ -106,7 +121,7 @@ def write_store(
             values = {"part": part, "block": block, "doc_ids": doc_ids, "ends": ends, "levels": levels}
             return pa.RecordBatch.from_pylist([values], schema=ARROW_STORE)
 
-        for batch in text_slices(batches, "_text"):
+        for batch in text_slices(batches, "_text", SLICE_BYTES):
             part = batch.column("_part")[0].as_py()
             texts = batch.column("_text").to_pylist()
             encoder = encoder_of(definition)

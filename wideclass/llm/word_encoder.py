@@ -9,18 +9,12 @@ import os
 import numpy as np
 
 from wideclass.llm.periodic_runs import words_of
-from wideclass.llm.pieces import Ids, WordMemory, as_list, chain, cut_ids, encode_marked
+from wideclass.llm.pieces import Ids, WordMemory, as_list, chain, cut_ids, encode_groups, encode_marked, packed
 
 JOINED_WORDS = 10_000
 BYTE_LETTERS = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
 
 
-def packed(found: list) -> Ids:
-    """Ids of all encodings of the library in a row, and how many each has."""
-    ids = [np.array(one.ids, np.uint32) for one in found]
-    return np.concatenate([np.zeros(0, np.uint32), *ids]), np.array([len(i) for i in ids], np.int64)
-
-
 class WordEncoder:
     """Ids of texts by a ``tokenizers`` file that lower-cases and whose model has an end-of-word suffix."""
 
@@ -53,15 +47,8 @@ class WordEncoder:
 
     def encode_distinct(self, words: list[str]) -> Ids:
         # Letters up to U+024F stay single letters when lower-cased, but for U+0130.
-        plain = np.array([w.isalpha() and max(w) < "ɐ" and "İ" not in w for w in words], bool)
-        groups = [np.flatnonzero(plain), np.flatnonzero(~plain)]
-        letters, others = ([words[i] for i in group.tolist()] for group in groups)
-        parts = [self.encode_letters(letters), self.encode_each(others)]
-        counts = np.concatenate([part[1] for part in parts])
-        back = np.argsort(np.concatenate(groups))
-        table = np.concatenate([part[0] for part in parts]), counts
-        ids, _ = chain(table, np.cumsum(counts) - counts, back, np.ones(len(words), np.int64))
-        return ids, counts[back]
+        plain = lambda word: word.isalpha() and max(word) < "ɐ" and "İ" not in word
+        return encode_groups(words, plain, self.encode_letters, self.encode_each)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, as the library gives them for the whole text."""
