@@ -25,7 +25,7 @@ from wideclass.llm.texts import text_slices
 from wideclass.llm.word_encoder import word_encoder_of
 from wideclass.session import new_run_dir, write_table
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 class Placing(NamedTuple):
@@ -185,12 +185,17 @@ def pack_documents(
     plan is made from one count per length, at most ``capacity`` of them.
     """
     spark = docs.sparkSession
+    folder = new_run_dir(spark, "packing")
     pieces = cut_pieces(docs, tokenizer_path, capacity, end_id, id_col, text_col)
     # The numbering must not change if a task runs again, so it is written first.
-    pieces = write_table(pieces, os.path.join(new_run_dir(spark, "packing"), "pieces"))
+    pieces = write_table(pieces, os.path.join(folder, "pieces"))
     counts = pieces.groupBy("length", "_task").agg(F.count("*").alias("_count"))
-    before = Window.partitionBy("length").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("_before", F.coalesce(F.sum("_count").over(before), F.lit(0)))
+    earlier = Window.partitionBy("length").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.struct("length", F.coalesce(F.sum("_count").over(earlier), F.lit(0)))
+    # One row per task. Written, its size is known, and the pieces with their ids need not move.
+    counts = counts.select("_task", before.alias("_before")).groupBy("_task")
+    counts = counts.agg(F.map_from_entries(F.collect_list("_before")).alias("_before"))
+    counts = write_table(counts, os.path.join(folder, "numbering"))
     totals = {row.length: row.n for row in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
 
     plan = np.array(Packer(totals, capacity).run(), np.int64).reshape(-1, len(Placing._fields))
@@ -208,9 +213,8 @@ def pack_documents(
         nth = numbers - first
         return pd.DataFrame({"sequence_id": sequence + nth // each, "offset": offset + nth % each * lengths})
 
-    placed = pieces.join(counts, ["length", "_task"]).withColumn(
-        "_place", place("length", F.col("_before") + F.col("_nth"))
-    )
+    number = F.col("_before")[F.col("length")] + F.col("_nth")
+    placed = pieces.join(counts, "_task").withColumn("_place", place("length", number))
     return placed.select(
         F.col("_id").alias(id_col), "piece", "start", F.col("length").cast("bigint").alias("length"), "ids", "_place.*"
     )
