@@ -199,22 +199,21 @@ def pack_documents(
     totals = {row.length: row.n for row in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
 
     plan = np.array(Packer(totals, capacity).run(), np.int64).reshape(-1, len(Placing._fields))
-    first_of = np.searchsorted(plan[:, 0], np.arange(capacity + 2))
-
-    @F.pandas_udf("sequence_id bigint, offset bigint")
-    def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
-        lengths, numbers = length.to_numpy(), number.to_numpy()
-        row = np.empty(len(lengths), np.int64)
-        for one in np.unique(lengths):
-            low, high = first_of[one], first_of[one + 1]
-            own = lengths == one
-            row[own] = low + np.searchsorted(plan[low:high, 1], numbers[own], side="right") - 1
-        _, first, _, sequence, each, offset = plan[row].T
-        nth = numbers - first
-        return pd.DataFrame({"sequence_id": sequence + nth // each, "offset": offset + nth % each * lengths})
+    plan = spark.createDataFrame(pd.DataFrame(plan, columns=Placing._fields))
+    fields = F.struct("first", "sequence", "each", "offset")
+    # At most ``capacity`` rows, whatever the input.
+    plan = F.broadcast(plan.groupBy("length").agg(F.array_sort(F.collect_list(fields)).alias("_plan")))
 
     number = F.col("_before")[F.col("length")] + F.col("_nth")
-    placed = pieces.join(counts, "_task").withColumn("_place", place("length", number))
+    placed = pieces.join(counts, "_task").withColumn("_number", number).join(plan, "length")
+    way = F.element_at(F.filter("_plan", lambda way: way["first"] <= F.col("_number")), -1)
+    placed = placed.withColumn("_way", way).withColumn("_nth", F.col("_number") - F.col("_way.first"))
     return placed.select(
-        F.col("_id").alias(id_col), "piece", "start", F.col("length").cast("bigint").alias("length"), "ids", "_place.*"
+        F.col("_id").alias(id_col),
+        "piece",
+        "start",
+        F.col("length").cast("bigint").alias("length"),
+        "ids",
+        (F.col("_way.sequence") + F.floor(F.col("_nth") / F.col("_way.each"))).alias("sequence_id"),
+        (F.col("_way.offset") + F.col("_nth") % F.col("_way.each") * F.col("length")).alias("offset"),
     )

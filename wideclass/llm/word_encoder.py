@@ -9,9 +9,10 @@ import os
 import numpy as np
 
 from wideclass.llm.periodic_runs import words_of
-from wideclass.llm.pieces import REMEMBERED_WORDS, Ids, WordMemory, as_list, chain, cut_ids, encode_groups, encode_marked, packed
+from wideclass.llm.pieces import Ids, WordMemory, as_list, chain, cut_ids, encode_groups, encode_marked, packed
 
 JOINED_WORDS = 10_000
+REMEMBERED_WORDS = 100_000  # with their marks, and again without
 BYTE_LETTERS = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
 
 
@@ -30,8 +31,8 @@ class WordEncoder:
         self.letters = Tokenizer.from_str(json.dumps(parts))
         self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
-        bare = WordMemory(self.encode_distinct, REMEMBERED_WORDS // 2)
-        self.memory = WordMemory(lambda words: encode_marked(words, self.encode_each, bare), REMEMBERED_WORDS // 2)
+        bare = WordMemory(self.encode_distinct, REMEMBERED_WORDS)
+        self.memory = WordMemory(lambda words: encode_marked(words, self.encode_each, bare), REMEMBERED_WORDS)
 
     def encode_each(self, texts: list[str]) -> Ids:
         return packed(self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
