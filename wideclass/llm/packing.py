@@ -199,7 +199,8 @@ def pack_documents(
     totals = {row.length: row.n for row in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
 
     plan = np.array(Packer(totals, capacity).run(), np.int64).reshape(-1, len(Placing._fields))
-    plan = spark.createDataFrame(pd.DataFrame(plan, columns=Placing._fields))
+    schema = ", ".join(f"{name} bigint" for name in Placing._fields)
+    plan = spark.createDataFrame(pd.DataFrame(plan, columns=Placing._fields), schema)
     fields = F.struct("first", "sequence", "each", "offset")
     # At most ``capacity`` rows, whatever the input.
     plan = F.broadcast(plan.groupBy("length").agg(F.array_sort(F.collect_list(fields)).alias("_plan")))

@@ -13,7 +13,7 @@ from wideclass.llm.pieces import cut_ids
 from wideclass.llm.texts import map_texts
 
 
-SLICE_BYTES = 8 << 20  # the ids of a slice and their positions take many times its size
+SLICE_BYTES = 4 << 20  # the ids of a slice and their positions take many times its size
 
 
 @functools.lru_cache(maxsize=1)
