@@ -14,10 +14,11 @@ def assemble(raw: DataFrame, feature_cols: list[str], keep: list[str], handle_in
     """``keep..., features``: the feature columns packed as doubles, in list order.
 
     ``handle_invalid='error'`` fails the job on a null feature; ``'skip'``
-    leaves such rows out; ``'keep'`` keeps them with NaN.
+    leaves such rows out, but not those with NaN; ``'keep'`` keeps them with NaN.
     """
     if handle_invalid == "skip":  # the assembler would leave out NaN as well
-        raw, handle_invalid = raw.dropna("any", subset=feature_cols), "keep"
+        complete = F.forall(F.array(*[F.col(c).isNotNull() for c in feature_cols]), lambda present: present)
+        raw, handle_invalid = raw.where(complete), "keep"
     assembler = VectorAssembler(inputCols=feature_cols, outputCol="_vec", handleInvalid=handle_invalid)
     return assembler.transform(raw).select(*keep, vector_to_array("_vec").alias("features"))
 

@@ -10,7 +10,7 @@ ascending. Indices become 0-based.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction (or a
@@ -110,7 +110,10 @@ def reason(tok: DataFrame) -> Column:
     )
 
 
-def checked_lines(lines: DataFrame) -> DataFrame:
+LINE_ORIGIN = ("line_id", "file_name", "line_no")
+
+
+def checked_lines(lines: DataFrame, keep: tuple[str, ...] = LINE_ORIGIN) -> DataFrame:
     """Every line with ``reason`` (null when valid) and, for valid lines,
     ``label``, ``indices`` (0-based) and ``values``, from one projection."""
     tok = tokenised(lines)
@@ -118,9 +121,7 @@ def checked_lines(lines: DataFrame) -> DataFrame:
     return (
         tok.withColumn("reason", reason(tok))
         .select(
-            "line_id",
-            "file_name",
-            "line_no",
+            *keep,
             "reason",
             F.when(valid, F.col("_tokens")[0].cast("double")).alias("label"),
             F.when(valid, F.transform("_entries", lambda e: (_index(e).cast("int") - 1))).alias("indices"),
@@ -134,6 +135,34 @@ def parsed_lines(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNull()).select("line_id", "label", "indices", "values")
 
 
+def labelled_line(label: Column, features: Column) -> Column:
+    """``label index:value ...``: every feature that is not 0, with indices from 1.
+
+    A double is written with as many digits as tell it from its neighbours.
+    """
+    entry = lambda value, i: F.when(value != 0, F.concat_ws(":", i + 1, value))
+    return F.concat_ws(" ", label.cast("int"), F.array_compact(F.transform(features, entry)))
+
+
+def write_lines(rows: DataFrame, path: str) -> None:
+    """Write ``label, features`` rows as sparse labelled text files in a new folder.
+
+    Rows with a NaN or infinite feature have no such line and are left out.
+    """
+    odd = (float("nan"), float("inf"), float("-inf"))
+    finite = ~F.exists("features", lambda value: value.isin(*odd))
+    rows.where(finite).select(labelled_line(F.col("label"), F.col("features")).alias("value")).write.text(path)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Valid lines of any folder of sparse labelled text files: ``label, indices, values``.
+
+    Indices become 0-based. Malformed lines are left out.
+    """
+    checked = checked_lines(spark.read.text(path).withColumnRenamed("value", "line"), keep=())
+    return checked.where(F.col("reason").isNull()).select("label", "indices", "values")
+
+
 def with_width(parsed: DataFrame) -> DataFrame:
     """Append ``num_features``: the largest 1-based index of all valid lines.
 
