@@ -117,3 +117,18 @@ def test_forest_finds_nine_in_ten(vectors, monkeypatch):
     want = {(q, i) for q, near in nearest(vectors) for _, i in near[:5]}
     assert len(got & want) >= 0.9 * len(want)
     assert projection_forest.nearest_neighbours(vectors.limit(0), F.col("id") % 20 == 0).count() == 0
+
+
+@pytest.mark.parametrize("partitions", ["8", "64", "211"])
+def test_a_conversation_is_one_text(spark, partitions):
+    # Made-up chats of eight turns each.
+    turns = [(c, t, ("user", "assistant")[t % 2], f"turn {t}") for c in range(200) for t in range(8)]
+    chats = spark.createDataFrame(turns, "conv_id bigint, turn int, role string, text string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        rows = chat.format_chats(chats).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    want = "".join(f"<|{('user', 'assistant')[t % 2]}|>\nturn {t}\n<|end|>\n" for t in range(8))
+    assert sorted((r.conv_id, r.part, r.text) for r in rows) == [(c, 0, want) for c in range(200)]

@@ -14,6 +14,7 @@ from wideclass.session import new_run_dir, write_table
 ROLES = ("system", "user", "assistant")
 MARKERS = {role: f"<|{role}|>\n" for role in ROLES}
 END = "\n<|end|>\n"
+WHOLE_TURNS = 10_000
 
 # States of a legal chat: nothing yet, or the role of the last turn.
 EMPTY, SYSTEM, USER, ASSISTANT = range(4)
@@ -93,16 +94,20 @@ def format_chats(turns: DataFrame) -> DataFrame:
     role, or puts an empty user turn before an opening answer. ``turns`` has
     ``conv_id``, ``turn``, ``role`` and ``text``. Returns ``conv_id``,
     ``part`` (0), ``n_turns``, ``cost`` of the repair and ``text``. A
-    conversation too long for one task comes in parts, in order, whose texts
-    belong together. Role names are read without regard to case or outer
+    conversation of more than 10,000 turns may come in parts, in order, whose
+    texts belong together. Role names are read without regard to case or outer
     blanks; null texts are empty; turns without a number come first; exact
     repeats of a turn count once; a null ``conv_id`` is a conversation too.
     """
     spark = turns.sparkSession
     role = F.lower(F.trim("role"))
     rows = turns.select("conv_id", "turn", role.alias("role"), "text").distinct()
-    # A range of (conversation, turn) per task: a huge conversation spreads over several.
-    rows = rows.repartitionByRange("conv_id", "turn").withColumn("run", F.spark_partition_id())
+    # Only a huge conversation is cut, where the ranges of (conversation, turn) of the tasks meet.
+    huge = rows.groupBy("conv_id").agg(F.count("*").alias("_turns")).where(F.col("_turns") > WHOLE_TURNS)
+    huge = huge.select(F.col("conv_id").alias("_huge"), F.lit(True).alias("_cut"))
+    rows = rows.join(huge, F.col("conv_id").eqNullSafe(F.col("_huge")), "left").drop("_huge")
+    rows = rows.repartitionByRange("conv_id", "turn")
+    rows = rows.withColumn("run", F.when(F.col("_cut"), F.spark_partition_id()).otherwise(0))
     runs = rows.groupBy("conv_id", "run").agg(
         F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
     )
