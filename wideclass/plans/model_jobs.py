@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +18,17 @@ from wideclass.operators.metrics import exact_auc
 from wideclass.operators.split import split
 from wideclass.functions.hashing import uniform_hash_sql as _u
 from wideclass.plans.prepared import CLEAN_TRAINING_CTE, Prepared, prepare_training
-from wideclass.plans.units import fit_and_save, positive_probability, ridge_unit
+from wideclass.plans.units import (
+    RIDGE_MAX_ITER,
+    RIDGE_REG,
+    RIDGE_TOL,
+    fit_and_save,
+    keep_unit,
+    kept_unit_path,
+    load_kept,
+    positive_probability,
+    ridge_unit,
+)
 
 PCA_K = 300
 FLAG_CNT_PREFIXES = ("flag_", "cnt_")
@@ -206,16 +219,33 @@ def score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ridge_unit_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the ridge unit of this folder's training export is kept."""
+    return kept_unit_path(spark, os.path.join(data_dir, "satisfaction_train.parquet"), "ridge", RIDGE_REG, RIDGE_TOL, RIDGE_MAX_ITER)
+
+
 def staged_unit(prep: Prepared, unit_path: str | None = None):
-    """The ridge unit fitted on the training side and saved at ``unit_path`` (default: under the run folder)."""
-    train = prep.train_side(vector=False)
-    return fit_and_save(ridge_unit(), train, unit_path or prep.path("ridge_unit"))
+    """The ridge unit fitted on the training side, saved at ``unit_path`` or where other jobs find it."""
+    saved = unit_path or prep.path("ridge_unit")
+    unit = fit_and_save(ridge_unit(), prep.train_side(vector=False), saved)
+    if not unit_path:
+        path = ridge_unit_path(prep.spark, prep.data_dir)
+        keep_unit(prep.spark, saved, path)
+        return PipelineModel.load(path)
+    return unit
+
+
+def kept_ridge_unit(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The ridge unit that an earlier job kept for this export; only if there is none, it is fitted."""
+    kept = load_kept(spark, ridge_unit_path(spark, data_dir))
+    return kept or staged_unit(prepare_training(spark, data_dir, "feed_unit"))
 
 
 def staged_model_fit(spark: SparkSession, data_dir: str, unit_path: str | None = None) -> DataFrame:
     """Test rows scored by the ridge unit fitted on the training side only.
 
-    The unit is kept at ``unit_path``, a new path, for the jobs that score the feed.
+    The unit is kept for the jobs that score the feed, which find it by
+    themselves. With ``unit_path``, a new path, it is kept there instead.
     """
     prep = prepare_training(spark, data_dir, "staged_model_fit")
     unit = staged_unit(prep, unit_path)

@@ -9,14 +9,18 @@ refitting.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wideclass.operators.models import logistic
 from wideclass.operators.stages import ArrayToVector
+from wideclass.session import shared_root
 
 RIDGE_REG = 0.01
 CHECKED_IN_REG = 0.001
@@ -55,3 +59,55 @@ def fit_and_save(pipeline: Pipeline, train: DataFrame, path: str) -> PipelineMod
 def positive_probability(scored: DataFrame, out: str = "score") -> DataFrame:
     """Append ``out``: the probability of class 1 from a fitted classifier's output."""
     return scored.withColumn(out, vector_to_array(F.col("probability"))[1])
+
+
+def family_contributions(unit: PipelineModel, rows: DataFrame, families: list[str]) -> DataFrame:
+    """A row per row of ``rows`` and feature family, with its ``contribution`` and the ``score``.
+
+    ``families`` names the family of every feature slot. A contribution is the
+    weighted distance of the family's features from their training-side means,
+    in standard deviations; features that never varied add nothing.
+    """
+    _, scaler, model = unit.stages
+    mean, std, weight = scaler.mean.toArray(), scaler.std.toArray(), model.coefficients.toArray()
+    slots: dict[str, list] = {family: [] for family in families}
+    for i, family in enumerate(families):
+        if std[i] > 0:
+            slots[family].append(F.struct(F.lit(i).alias("slot"), F.lit(float(mean[i])).alias("mean"), F.lit(float(weight[i] / std[i])).alias("weight")))
+    add = lambda total, s: total + (F.col("features")[s["slot"]] - s["mean"]) * s["weight"]
+    sums = [
+        F.struct(F.lit(family).alias("family"), (F.aggregate(F.array(*own), F.lit(0.0), add) if own else F.lit(0.0)).alias("contribution"))
+        for family, own in slots.items()
+    ]
+    scored = positive_probability(unit.transform(rows))
+    return scored.select(*rows.columns, "score", F.inline(F.array(*sums)))
+
+
+def kept_unit_path(spark: SparkSession, table: str, *settings: object) -> str:
+    """Where the unit fitted on the files at ``table`` is kept for other jobs.
+
+    The name follows from the table's path, size and time of change and from
+    ``settings``, so a new export or another setting gets a unit of its own.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    size = files.getContentSummary(path)
+    found = (table, size.getLength(), size.getFileCount(), files.getFileStatus(path).getModificationTime(), *settings)
+    return os.path.join(shared_root(spark), "wideclass", "units", hashlib.sha256(repr(found).encode()).hexdigest()[:24])
+
+
+def load_kept(spark: SparkSession, path: str) -> PipelineModel | None:
+    """The unit kept at ``path``, if a job has kept one."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return PipelineModel.load(path) if files.exists(place) else None
+
+
+def keep_unit(spark: SparkSession, saved: str, path: str) -> None:
+    """Move the saved unit to ``path`` in one step, unless another job was first."""
+    jvm = spark.sparkContext._jvm
+    source, target = jvm.org.apache.hadoop.fs.Path(saved), jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(target.getParent())
+    if not files.exists(target):
+        files.rename(source, target)
