@@ -54,6 +54,13 @@ def test_mix_follows_the_weights(spark):
     assert mixing.mix_sources(docs.limit(0), {"language": F.col("lang")}).count() == 0
 
 
+def test_what_weighs_nothing_leaves_its_budget_to_others(spark):
+    leaves = [("web", "en", 100), ("web", "de", 900), ("books", "en", 2000)]
+    leaves = spark.createDataFrame(leaves, "domain string, lang string, tokens bigint")
+    budgets = mixing.leaf_budgets(leaves, ["domain", "lang"], {"web/de": 0.0}, total=1000, epochs=1).collect()
+    assert {(r.domain, r.lang): r.budget for r in budgets} == {("web", "en"): 100, ("books", "en"): 900}
+
+
 def cheapest(roles):
     """Least cost by trying every way to name the turns."""
     best = None

@@ -45,13 +45,15 @@ def leaf_budgets(
     everything = F.sum("tokens").cast("double")
     root = leaves.agg((F.lit(float(total)) if total is not None else everything).alias("budget"))
     tree = leaves.crossJoin(F.broadcast(root))  # one row
-    for depth in range(1, len(levels) + 1):
-        path = levels[:depth]
-        name = F.concat_ws("/", *path)
-        weight = F.coalesce(table[name], F.lit(1.0)) if table is not None else F.lit(1.0)
+    paths = [levels[:depth] for depth in range(1, len(levels) + 1)]
+    names = [F.concat_ws("/", *path) for path in paths]
+    weighs = [F.coalesce(table[name], F.lit(1.0)) if table is not None else F.lit(1.0) for name in names]
+    for weight in weighs:  # what weighs nothing must not count as something its parent can give
+        tree = tree.where(weight > 0)
+    for path, name, weight in zip(paths, names, weighs):
         nodes = tree.groupBy(*path).agg(F.sum("capacity").alias("capacity"), F.first("budget").alias("budget"))
         nodes = nodes.withColumn("node", name).withColumn("weight", weight.cast("double"))
-        nodes = share_among_siblings(nodes.where("weight > 0"), path[:-1])
+        nodes = share_among_siblings(nodes, path[:-1])
         tree = tree.drop("budget").join(nodes.select(*path, "budget"), path)
     return tree
 
