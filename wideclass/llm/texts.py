@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-SLICE_BYTES = 4 << 20  # a longer single text is a slice of its own
+SLICE_BYTES = 8 << 20  # a longer single text is a slice of its own
 
 
 def text_slices(
