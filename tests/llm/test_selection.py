@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wideclass.llm import chat, mixing, pivot_search, projection_forest, quality
+from wideclass.llm import chat, mixing, pivot_search, projection_forest, quality, vector_blocks
 
 SCHEMA = "doc_id bigint, text string, lang string, score int"
 
@@ -111,19 +111,44 @@ def nearest(vectors, scale=None):
             yield q, sorted(((-(rows[q] @ v), i) for i, v in rows.items() if i != q))[:20]
 
 
-def test_pivots_lose_nothing(vectors):
+@pytest.mark.parametrize("block", [1 << 14, 250])
+def test_pivots_lose_nothing(vectors, monkeypatch, block):
+    monkeypatch.setattr(vector_blocks, "BLOCK_VECTORS", block)
     got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in pivot_search.exact_top_k(vectors, F.col("id") % 20 == 0).collect()}
     want = {(q, n): (i, -s) for q, found in nearest(vectors, 64) for n, (s, i) in enumerate(found, 1)}
     assert got == want
 
 
-def test_forest_finds_nine_in_ten(vectors, monkeypatch):
-    monkeypatch.setattr(projection_forest, "SHARE", 0.5)
+def test_vectors_of_two_lengths_are_not_compared(spark):
+    rows = [(i, [1.0 + i, 2.0, 3.0][: 2 + (i > 3)]) for i in range(9)]
+    mixed = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    for search in (pivot_search.exact_top_k, projection_forest.nearest_neighbours):
+        found = search(mixed, F.col("id").isin(0, 8)).collect()
+        assert {(r.query_id, r.vec_id) for r in found} == {(0, 1), (0, 2), (0, 3), (8, 4), (8, 5), (8, 6), (8, 7)}
+        assert search(mixed.limit(0), F.col("id") == 0).count() == 0
+
+
+def test_forest_search(vectors):
     found = projection_forest.nearest_neighbours(vectors, F.col("id") % 20 == 0, k=5).collect()
     got = {(r.query_id, r.vec_id) for r in found}
     want = {(q, i) for q, near in nearest(vectors) for _, i in near[:5]}
-    assert len(got & want) >= 0.9 * len(want)
-    assert projection_forest.nearest_neighbours(vectors.limit(0), F.col("id") % 20 == 0).count() == 0
+    assert len(found) == len(want) and len(got & want) >= 0.9 * len(want)
+
+
+@pytest.mark.parametrize("count", [2000, 10000])
+@pytest.mark.parametrize("spread", [0.2, 5.0])
+def test_forest_finds_nine_in_ten_at_every_size(count, spread):
+    chance = np.random.default_rng(count)
+    points = chance.normal(size=(50, 64))[chance.integers(50, size=count)] + spread * chance.normal(size=(count, 64))
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    ids = np.arange(count)
+    queries = ids[::50]
+    found = projection_forest.forest_index(points, ids, 20)(points[queries], queries)
+    scores = points[queries] @ points.T
+    scores[np.arange(len(queries)), queries] = -2
+    want = np.argsort(-scores, axis=1)[:, :20]
+    hits = sum(len(np.intersect1d(places, near)) for (places, _), near in zip(found, want))
+    assert hits >= 0.9 * want.size
 
 
 @pytest.mark.parametrize("partitions", ["8", "64", "211"])

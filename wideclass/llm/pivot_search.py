@@ -6,15 +6,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wideclass.llm.vector_blocks import best_of, lifted, nearest_in_blocks, usable
+from wideclass.llm.vector_blocks import Search, best_of, lifted, nearest_in_blocks, usable
 
 PIVOTS = 32
 STEP = 2048  # candidates evaluated between two looks at the bound
 SLACK = 1e-5  # relative; far above the rounding of the distances
 
 
-def pivot_search(queries, query_ids, vectors, ids, k):
-    """Evaluate candidates in the order of their lower bounds until none can enter the best k.
+def pivot_index(vectors: np.ndarray, ids: np.ndarray, k: int) -> Search:
+    """A search that evaluates candidates by their lower bounds until none can enter the best k.
 
     By the triangle inequality a candidate is at least as far from the query
     as their distances to any pivot differ.
@@ -22,8 +22,8 @@ def pivot_search(queries, query_ids, vectors, ids, k):
     points, square = lifted(vectors)
     chosen = np.argsort(ids)[:: max(1, len(ids) // PIVOTS)][:PIVOTS]
     table = np.sqrt(np.maximum(2 * square - 2 * points[chosen] @ points.T, 0)).astype(np.float32)
-    out = []
-    for query, own in zip(queries, query_ids):
+
+    def best(query: np.ndarray, own: int) -> tuple[np.ndarray, np.ndarray]:
         length = query @ query
         to_pivots = np.sqrt(np.maximum(length + square - 2 * vectors[chosen] @ query, 0))
         bounds = np.abs(table - to_pivots[:, None].astype(np.float32)).max(axis=0)
@@ -37,10 +37,11 @@ def pivot_search(queries, query_ids, vectors, ids, k):
                     break
             new = order[low : low + STEP]
             kept, scores = np.append(kept, new), np.append(scores, vectors[new] @ query)
-            best = best_of(scores, ids[kept], k)
-            kept, scores = kept[best], scores[best]
-        out.append((kept, scores))
-    return out
+            places = best_of(scores, ids[kept], k)
+            kept, scores = kept[places], scores[places]
+        return kept, scores
+
+    return lambda queries, query_ids: [best(*pair) for pair in zip(queries, query_ids)]
 
 
 def exact_top_k(
@@ -61,4 +62,4 @@ def exact_top_k(
     """
     rows = usable(vectors, id_col, vector_col)
     rows = rows.withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale).cast("double")))
-    return nearest_in_blocks(rows, is_query, k, pivot_search, "bigint")
+    return nearest_in_blocks(rows, is_query, k, pivot_index, "bigint")

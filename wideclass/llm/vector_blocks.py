@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import os
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wideclass.session import new_run_dir, write_table
+
 BLOCK_VECTORS = 1 << 14
-BLOCK_QUERIES = 1 << 12
 
-# (query vectors, their ids, candidate vectors, their ids, k) -> per query: places and scores
-Search = Callable[
-    [np.ndarray, np.ndarray, np.ndarray, np.ndarray, int], list[tuple[np.ndarray, np.ndarray]]
-]
+# (query vectors, their ids) -> per query: places in the block and scores
+Search = Callable[[np.ndarray, np.ndarray], list[tuple[np.ndarray, np.ndarray]]]
+# (vectors of a block, their ids, k) -> a search of that block
+Index = Callable[[np.ndarray, np.ndarray, int], Search]
 
 
 def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -30,49 +32,66 @@ def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def as_matrix(table: pa.Table) -> np.ndarray:
-    values = table.column("vector").combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    return values.reshape(table.num_rows, -1) if table.num_rows else np.zeros((0, 0))
+def as_matrix(batch: pa.RecordBatch) -> np.ndarray:
+    values = batch.column("vector").flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(batch.num_rows, -1)
+
+
+def runs_of(batch: pa.RecordBatch, names: list[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Stretches of rows that agree in the named columns, with their values there."""
+    columns = [batch.column(name).to_numpy(zero_copy_only=False) for name in names]
+    changes = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    edges = [0, *(np.flatnonzero(changes) + 1).tolist(), batch.num_rows]
+    for low, high in zip(edges, edges[1:]):
+        if high > low:
+            yield tuple(column[low] for column in columns), batch.slice(low, high - low)
 
 
-def nearest_in_blocks(
-    rows: DataFrame, is_query: Column, k: int, search: Search, score_type: str
-) -> DataFrame:
-    """The ``k`` highest scores of every query, from ``search`` on pairs of blocks.
+def nearest_in_blocks(rows: DataFrame, is_query: Column, k: int, index: Index, score_type: str) -> DataFrame:
+    """The ``k`` highest scores of every query, from one index per block of vectors.
 
-    ``rows`` has ``id`` and ``vector``. Each block of candidates meets each
-    block of queries in a task of its own, which passes on ``k`` rows a query.
-    Vectors of different lengths are never compared. Returns ``query_id``,
-    ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller id.
+    ``rows`` has ``id`` and ``vector``. Each vector is dealt to one block; the
+    queries come to every block behind its vectors and stream past the index,
+    which passes on ``k`` rows a query. Vectors of different lengths are never
+    compared. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``;
+    ties go to the smaller id.
     """
-    counts = rows.agg(F.count("*"), F.count_if(is_query)).first()
-    parts = -(-counts[0] // BLOCK_VECTORS) or 1
-    groups = -(-counts[1] // BLOCK_QUERIES) or 1
-    rows = rows.withColumn("size", F.size("vector"))
-    own = lambda n, seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    candidates = rows.withColumn("part", own(parts, 1)).withColumn("group", every(groups))
-    queries = rows.where(is_query).withColumn("group", own(groups, 2)).withColumn("part", every(parts))
-    keys = ["size", "part", "group"]
-
-    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        found = []
-        ids, query_ids = left.column("id").to_numpy(), right.column("id").to_numpy()
-        if len(ids) and len(query_ids):
-            found = search(as_matrix(right), query_ids, as_matrix(left), ids, k)
-        lengths = [len(places) for places, _ in found]
-        places = np.concatenate([np.zeros(0, np.int64), *[places for places, _ in found]])
-        scores = np.concatenate([np.zeros(0), *[scores for _, scores in found]])
-        return pa.table(
-            {
-                "query_id": np.repeat(query_ids[: len(found)], lengths),
-                "vec_id": ids[places],
-                "score": scores,
-            }
-        )
-
-    schema = "query_id bigint, vec_id bigint, score double"
-    pairs = candidates.groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInArrow(compare, schema)
+    rows = write_table(rows, os.path.join(new_run_dir(rows.sparkSession, "vectors"), "usable"))
+    parts = -(-rows.count() // BLOCK_VECTORS) or 1
+    rows = rows.select("id", "vector", F.size("vector").alias("size"))
+    part = F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    dealt = rows.select("*", part.alias("part"), F.lit(False).alias("asks")).unionByName(
+        rows.where(is_query).select("*", every.alias("part"), F.lit(True).alias("asks"))
+    )
+    dealt = dealt.repartitionById(parts, "part").sortWithinPartitions("part", "size", "asks", "id")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, held, search = None, [], None
+        for batch in batches:
+            for (*own, asks), some in runs_of(batch, ["part", "size", "asks"]):
+                if own != block:
+                    block, held, search = own, [], None
+                if not asks:
+                    held.append((as_matrix(some), some.column("id").to_numpy()))
+                    continue
+                if search is None and held:
+                    vectors, ids = (np.concatenate(column) for column in zip(*held))
+                    search, held = index(vectors, ids, k), []
+                if search is None:  # no vector of this length is in the block
+                    continue
+                query_ids = some.column("id").to_numpy()
+                found = search(as_matrix(some), query_ids)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.repeat(query_ids, [len(places) for places, _ in found])),
+                        pa.array(ids[np.concatenate([places for places, _ in found])]),
+                        pa.array(np.concatenate([scores for _, scores in found])),
+                    ],
+                    names=["query_id", "vec_id", "score"],
+                )
+
+    pairs = dealt.mapInArrow(compare, "query_id bigint, vec_id bigint, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", F.col("score").cast(score_type).alias("score"))
