@@ -205,6 +205,55 @@ def roc_curve(scored: DataFrame, score: Column | str, label: str = "label", n_bu
     return points.unionByName(origin).where((F.col("P") > 0) & (F.col("N") > 0)).drop("P", "N")
 
 
+def best_cutoff(scored: DataFrame, score: Column | str, label: str = "label", n_buckets: int | None = None) -> float | None:
+    """The cut-off whose predictions (1 above it) have the highest balanced accuracy.
+
+    It lies halfway to the next higher score, so that rounding moves no row
+    across it. None when a class is absent.
+    """
+    counts = _checkpointed(score_label_counts(scored, score, label))
+    rows, buckets = _with_running_sums(counts, [], n_buckets)
+    totals = buckets.agg(F.sum("bpos").alias("P"), F.sum("bneg").alias("N"))
+    # ``buckets`` holds at most n_buckets rows, and ``totals`` one.
+    offsets = F.broadcast(buckets.select("bucket", "neg_before", "pos_before").crossJoin(totals))
+    found = F.col("P") - F.col("pos_before") - F.col("pos_below_in") - F.col("pos")
+    spared = F.col("neg_before") + F.col("neg_below_in") + F.col("neg")
+    balanced = (found / F.col("P").cast("double") + spared / F.col("N").cast("double")) / 2.0
+    at = rows.join(offsets, "bucket").where((F.col("P") > 0) & (F.col("N") > 0))
+    best = at.agg(F.max_by("score", F.struct(balanced, "score")).alias("score")).first().score
+    if best is None:
+        return None
+    above = counts.where(F.col("score") > best).agg(F.min("score").alias("score")).first().score
+    middle = best if above is None else best + (above - best) / 2
+    return middle if middle != above else best
+
+
+def score_placements(
+    scored: DataFrame, score: Column | str, label: str, groups: list[str], n_buckets: int | None = None
+) -> DataFrame:
+    """``groups..., score, negatives_below, positives_above, n_rows, n_all`` per distinct score.
+
+    The shares of the group's negatives with a lower and of its positives with
+    a higher score, equal scores counting half; null without such rows.
+    ``groups`` must have few values, such as the names of models.
+    """
+    counts = _checkpointed(score_label_counts(scored, score, label, groups))
+    rows, buckets = _with_running_sums(counts, groups, n_buckets)
+    totals = buckets.groupBy(*groups).agg(F.sum("bpos").alias("P"), F.sum("bneg").alias("N"))
+    offsets = buckets.select(*groups, "bucket", "neg_before", "pos_before").join(totals, groups)
+    below = F.col("neg_before") + F.col("neg_below_in") + F.col("neg") / 2.0
+    above = F.col("P") - F.col("pos_before") - F.col("pos_below_in") - F.col("pos") / 2.0
+    placed = rows.join(F.broadcast(offsets), [*groups, "bucket"]).select(
+        *groups,
+        "score",
+        F.try_divide(below, F.col("N")).alias("negatives_below"),
+        F.try_divide(above, F.col("P")).alias("positives_above"),
+        (F.col("pos") + F.col("neg")).alias("n_rows"),
+        (F.col("P") + F.col("N")).alias("n_all"),
+    )
+    return _checkpointed(placed)
+
+
 def binned_auc(scored: DataFrame, score: Column | str, label: str = "label", n_bins: int = 1000) -> DataFrame:
     """Approximate AUC with scores grouped into at most ``n_bins`` bins.
 

@@ -7,6 +7,7 @@ cluster, as ``CrossValidator(parallelism=...)`` does.
 
 from __future__ import annotations
 
+import functools
 import math
 import statistics
 from concurrent.futures import ThreadPoolExecutor
@@ -61,6 +62,23 @@ def fold_scores(estimator, data: DataFrame, k: int = 3, fold_col: str = "fold")
     return run_parallel([lambda f=f: one(f) for f in range(k)])
 
 
+def both_classes_outside(data: DataFrame, k: int = 3, fold_col: str = "fold") -> bool:
+    """Whether the rows outside each fold hold both classes, as every fit needs."""
+    seen = {tuple(row) for row in data.select(fold_col, "label").distinct().collect()}  # at most 2k rows
+    return all(any(g != f and y == c for g, y in seen) for f in range(k) for c in (0.0, 1.0))
+
+
+def out_of_fold_scores(estimator, data: DataFrame, k: int = 3, fold_col: str = "fold") -> DataFrame:
+    """``ID, label, score`` of every row, by a model fitted on the other folds."""
+
+    def one(f: int) -> DataFrame:
+        model = estimator.fit(data.where(F.col(fold_col) != f))
+        scored = model.transform(data.where(F.col(fold_col) == f))
+        return scored.select("ID", "label", score_of("probability", 1).alias("score"))
+
+    return functools.reduce(DataFrame.unionByName, run_parallel([lambda f=f: one(f) for f in range(k)]))
+
+
 def mean_defined(values: list[float | None]) -> float | None:
     """Mean of the fold metrics, or None when any fold has none."""
     vals = [v for v in values if v is not None and not math.isnan(v)]

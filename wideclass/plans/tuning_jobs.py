@@ -8,14 +8,21 @@ from pyspark.sql import functions as F
 from wideclass.functions.hashing import uniform_hash
 from wideclass.operators import features as feat
 from wideclass.operators import models
+from wideclass.operators.metrics import best_cutoff, prediction_auc
 from wideclass.plans import tuning
+from wideclass.plans.model_jobs import ridge_unit_path, staged_unit
 from wideclass.plans.prepared import Prepared, prepare_training
-from wideclass.plans.units import CHECKED_IN_REG, ridge_unit, standardised_pipeline
+from wideclass.plans.units import CHECKED_IN_REG, load_kept, positive_probability, ridge_unit, standardised_pipeline
+from wideclass.session import write_table
 
 TUNED_RATIO = 0.7
 TVS_RATIO = 0.75
 GRID_MAX_ITER = 10
 SWEEP_KS = [3, 100, 200, 300]
+CUTOFF_SCHEMA = (
+    "rule string, cutoff double, valid_balanced_accuracy double, "
+    "tp bigint, fp bigint, tn bigint, fn bigint, test_balanced_accuracy double"
+)
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,10 +90,31 @@ def train_validation_search(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score above which a customer counts as dissatisfied, next to the usual 0.5.
+
+    The cut-off is chosen on scores of training-side rows by units that did not
+    see them; the test side only measures both rules. No rows when a fit would
+    lack a class.
+    """
+    prep = prepare_training(spark, data_dir, "score_cutoff")
+    train = prep.train_folds(0.6, 3)
+    if not tuning.both_classes_outside(train):
+        return spark.createDataFrame([], CUTOFF_SCHEMA)
+    valid = write_table(tuning.out_of_fold_scores(ridge_unit(), train), prep.path("validation_scores"))
+    unit = load_kept(spark, ridge_unit_path(spark, data_dir)) or staged_unit(prep)
+    test = positive_probability(unit.transform(prep.sides(0.6, vector=False)[1])).select("label", "score")
+    test = write_table(test, prep.path("test_scores"))
+    rows = []
+    for rule, cutoff in (("default", 0.5), ("chosen", best_cutoff(valid, "score"))):
+        predicted = (F.col("score") > cutoff).cast("double")
+        on_valid, on_test = (prediction_auc(side.withColumn("prediction", predicted)).first() for side in (valid, test))
+        rows.append((rule, cutoff, on_valid.auc, on_test.tp, on_test.fp, on_test.tn, on_test.fn, on_test.auc))
+    return spark.createDataFrame(rows, CUTOFF_SCHEMA)
+
+
 def projected_sides(prep: Prepared, k: int):
     """Training-side PCA (unscaled) and both sides projected; written to shared storage."""
-    from wideclass.session import write_table
-
     train, test = prep.sides(0.6)
     model = feat.fit_pca(train, k, len(prep.names))
     proj_train = write_table(feat.project(train, model).drop("vector"), prep.path("projected_train"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,15 +11,20 @@ from pyspark.sql import functions as F
 from wideclass.operators import features as feat
 from wideclass.operators import metrics, models
 from wideclass.operators.counts import balancing_ratio, with_class_weights
+from wideclass.operators.ranking_tests import compare_rankings
 from wideclass.operators.split import assign_fold
 from wideclass.plans import tuning
 from wideclass.plans.prepared import Prepared, prepare_training
 from wideclass.plans.tuning_jobs import TUNED_RATIO, projected_sides, winner_model
-from wideclass.plans.units import CHECKED_IN_REG, positive_probability
+from wideclass.plans.units import CHECKED_IN_REG, RIDGE_MAX_ITER, RIDGE_REG, RIDGE_TOL, positive_probability
 from wideclass.session import write_table
 
 HOLDOUT_SCHEMA = "model string, n_train bigint, n_test bigint, auc double"
 METRIC_SCHEMA = "metric string, value double"
+DIFFERENCE_SCHEMA = (
+    "model_a string, model_b string, n_pos bigint, n_neg bigint, auc_a double, auc_b double, "
+    "difference double, std_error double, lower double, upper double"
+)
 
 # Name of each classifier in the comparison, and whether it reads standardised features.
 MODEL_NAMES = ["logistic", "decision_tree", "random_forest", "boosted_trees", "naive_bayes"]
@@ -93,6 +100,30 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout(spark, data_dir, MODEL_NAMES, "compare_models")
 
 
+def auc_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which classifiers really rank better: every pair's difference in holdout AUC with its interval.
+
+    Compares the five classifiers, ridge and lasso on the shared split. No rows
+    when the training side lacks a class.
+    """
+    prep = prepare_training(spark, data_dir, "auc_differences")
+    train, test = shared_split(prep)
+    estimators = {name: _estimator(name) for name in MODEL_NAMES}
+    for name, mix in (("ridge", 0.0), ("lasso", 1.0)):
+        estimators[name] = models.logistic(
+            "scaled_vec", reg_param=RIDGE_REG, elastic_net=mix, max_iter=RIDGE_MAX_ITER, tol=RIDGE_TOL, penalise_scaled=False
+        )
+    if train.select("label").distinct().count() < 2:
+        return spark.createDataFrame([], DIFFERENCE_SCHEMA)
+
+    def scores(name: str) -> DataFrame:
+        scored = positive_probability(estimators[name].fit(train).transform(test))
+        return scored.select(F.lit(name).alias("model"), "ID", "label", "score")
+
+    scored = functools.reduce(DataFrame.unionByName, tuning.run_parallel([lambda n=n: scores(n) for n in estimators]))
+    return compare_rankings(write_table(scored, prep.path("test_scores")), list(estimators))
+
+
 def tuned_logistic_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """70/30 split, three-fold grid search, refit, then test metrics.
 
