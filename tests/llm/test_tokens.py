@@ -57,8 +57,7 @@ def test_counts_are_stored_once_and_used_again(spark, docs, tmp_path):
     for _ in range(2):
         got = token_counts.count_tokens(docs, MODEL, cache, limit=100)
         assert sorted((str(r.doc_id), r.n_tokens) for r in got.collect()) == want
-        stored = spark.read.parquet(cache)
-        assert stored.select("content").distinct().count() == len({t or "" for t in TEXTS} | {"no id"})
+        assert spark.read.parquet(cache).count() == len({t or "" for t in TEXTS} | {"no id"})
     files = len(os.listdir(cache))
     token_counts.count_tokens(docs.limit(0), MODEL, cache).collect()
     assert {r.over_limit for r in got.where("doc_id = 8").collect()} == {True}

@@ -61,15 +61,12 @@ def count_tokens(
     docs = docs.select(F.col(f"`{id_col}`"), F.col(f"`{text_col}`").alias("_text"))
     docs = docs.withColumn("content", content_digest(F.col("_text")))
 
-    # One row stands for each missing content. Choosing it needs no texts.
-    rows = docs.groupBy("content").agg(F.min(F.struct(f"`{id_col}`")).alias("_first"))
-    missing = rows.join(known, "content", "left_anti")
-    first = F.struct(F.col(f"`{id_col}`"))
-    texts = (
-        docs.withColumn("_first", first)
-        .join(missing.withColumnRenamed("content", "_content"), "_first")
-        .where("content = _content")
-    )
+    # One row stands for each missing content. Choosing it needs no texts. Repeated
+    # rows become one where they are read, before any text is sent on.
+    docs = docs.withColumn("_first", F.struct(F.col(f"`{id_col}`")))
+    missing = docs.groupBy("content").agg(F.min("_first").alias("_first")).join(known, "content", "left_anti")
+    rows = docs.groupBy("_first", "content").agg(F.any_value("_text").alias("_text"))
+    texts = rows.join(missing, ["_first", "content"])
 
     def encode(batch: list[str]) -> list[list]:
         return [[len(ids) for ids in sentence_pieces(model).encode(batch, num_threads=1)]]
