@@ -77,3 +77,8 @@ def test_jobs_on_the_training_table(spark, sf001):
     assert len(rows) == 21 and all(r.model_a < r.model_b and r.lower <= r.difference <= r.upper for r in rows)
     ridge = tuning_jobs.prepare_training(spark, sf001, "test_differences")
     assert {r.n_pos + r.n_neg for r in rows} == {ridge.sides(0.6, vector=False)[1].count()}
+
+
+def test_no_rows_without_both_classes(spark, odd_dir):
+    assert tuning_jobs.score_cutoff(spark, odd_dir).count() == 0
+    assert workflows.auc_differences(spark, odd_dir).count() == 0

@@ -107,14 +107,14 @@ def auc_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     when the training side lacks a class.
     """
     prep = prepare_training(spark, data_dir, "auc_differences")
+    if prep.train_side(vector=False).select("label").distinct().count() < 2:
+        return spark.createDataFrame([], DIFFERENCE_SCHEMA)
     train, test = shared_split(prep)
     estimators = {name: _estimator(name) for name in MODEL_NAMES}
     for name, mix in (("ridge", 0.0), ("lasso", 1.0)):
         estimators[name] = models.logistic(
             "scaled_vec", reg_param=RIDGE_REG, elastic_net=mix, max_iter=RIDGE_MAX_ITER, tol=RIDGE_TOL, penalise_scaled=False
         )
-    if train.select("label").distinct().count() < 2:
-        return spark.createDataFrame([], DIFFERENCE_SCHEMA)
 
     def scores(name: str) -> DataFrame:
         scored = positive_probability(estimators[name].fit(train).transform(test))
