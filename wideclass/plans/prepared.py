@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wideclass.operators.features import with_vector
 from wideclass.operators.split import assign_fold, assign_side, split
 from wideclass.schema import catalog_features, catalog_layout
-from wideclass.session import new_run_dir, read_table, write_table
+from wideclass.session import WIDE_ROWS_PER_FILE, new_run_dir, read_table, write_table
 from wideclass.sources.catalog_check import expected_training_schema, require_conforming
 from wideclass.sources.training_export import checked_ids, clean_rows, quarantined_rows
 
@@ -72,7 +72,9 @@ def prepare_training(spark: SparkSession, data_dir: str, job: str, written: bool
         "status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
     # One write: the clean table and the quarantine table are its two partitions.
-    table = write_table(checked, os.path.join(run_dir, "training_table"), partition_by=["status"]) if written else checked
+    table = checked
+    if written:
+        table = write_table(checked, os.path.join(run_dir, "training_table"), partition_by=["status"], rows_per_file=WIDE_ROWS_PER_FILE)
     clean = clean_rows(table.where(F.col("status") == "clean"))
     quarantine = quarantined_rows(table.where(F.col("status") == "quarantine"))
     return Prepared(spark, data_dir, run_dir, names, clean, quarantine)

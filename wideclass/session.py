@@ -40,14 +40,21 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_root(spark), "wideclass", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+# Rows of a few hundred features shrink to a tenth or less in Parquet, so tasks
+# of a usual file size would hold over a gigabyte of them once they are read.
+WIDE_ROWS_PER_FILE = 8192
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, rows_per_file: int = 0) -> DataFrame:
     """Write ``df`` as Parquet at a new ``path`` and return the table read back.
 
     Reading the written table back cuts the lineage: later stages start from
     files on shared storage instead of recomputing the upstream plan. The
     write fails if ``path`` exists, so nothing already there is replaced.
+    ``rows_per_file`` bounds the rows of a file, and so those of a task that
+    reads the table: Spark gives a task only so many files.
     """
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
