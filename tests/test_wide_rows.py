@@ -1,7 +1,10 @@
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from wideclass import session
 from wideclass.plans import prepared
+from wideclass.plans.units import positive_probability, ridge_unit
 
 
 def test_no_file_of_the_clean_table_holds_too_many_rows(spark, sf0001, monkeypatch):
@@ -14,3 +17,15 @@ def test_no_file_of_the_clean_table_holds_too_many_rows(spark, sf0001, monkeypat
 def test_bounded_files_keep_every_row(spark, tmp_path):
     table = session.write_table(spark.range(0, 50, 1, 2), str(tmp_path / "table"), rows_per_file=7)
     assert sorted(row.id for row in table.collect()) == list(range(50))
+
+
+def test_scores_do_not_depend_on_centring(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(3.0, 2.0, (200, 4)) * (rng.random((200, 4)) < 0.3)
+    y = (x[:, 0] + rng.normal(0, 1, 200) > 1).astype(float)
+    rows = [(i, float(y[i]), [float(v) for v in x[i]]) for i in range(200)]
+    data = spark.createDataFrame(rows, "ID bigint, label double, features array<double>")
+    centred, sparse = (positive_probability(ridge_unit(centred=c).fit(data).transform(data)).orderBy("ID") for c in (True, False))
+    zeros = sparse.where(F.element_at("features", 1) == 0).select("scaled_vec").first().scaled_vec
+    assert zeros[0] == 0
+    assert [r.score for r in sparse.collect()] == pytest.approx([r.score for r in centred.collect()], abs=1e-8)
