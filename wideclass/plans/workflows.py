@@ -17,7 +17,7 @@ from wideclass.plans import tuning
 from wideclass.plans.prepared import Prepared, prepare_training
 from wideclass.plans.tuning_jobs import TUNED_RATIO, projected_sides, winner_model
 from wideclass.plans.units import CHECKED_IN_REG, RIDGE_MAX_ITER, RIDGE_REG, RIDGE_TOL, positive_probability
-from wideclass.session import write_table
+from wideclass.session import WIDE_ROWS_PER_FILE, write_table
 
 HOLDOUT_SCHEMA = "model string, n_train bigint, n_test bigint, auc double"
 METRIC_SCHEMA = "metric string, value double"
@@ -51,7 +51,7 @@ def shared_split(prep: Prepared) -> tuple[DataFrame, DataFrame]:
     """
     rows = feat.with_vector(prep.with_side(0.6))
     scaler = feat.fit_scaler(rows.where(F.col("side") == "train"))
-    table = write_table(scaler.transform(rows).drop("features"), prep.path("shared_split"))
+    table = write_table(scaler.transform(rows).drop("features"), prep.path("shared_split"), rows_per_file=WIDE_ROWS_PER_FILE)
     return table.where(F.col("side") == "train"), table.where(F.col("side") == "test")
 
 
