@@ -35,14 +35,14 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "fold int, n_fit bigint, n_valid bigint, auc double")
 
 
-def _grid_pipeline():
-    return standardised_pipeline(models.logistic(max_iter=GRID_MAX_ITER))
+def _grid_pipeline(centred: bool = True):
+    return standardised_pipeline(models.logistic(max_iter=GRID_MAX_ITER), centred)
 
 
 def _tuned(prep: Prepared) -> tuple[DataFrame, DataFrame]:
     """(grid rows, training side with folds)."""
     data = prep.train_folds(TUNED_RATIO, 3)
-    return tuning.grid_table(prep.spark, _grid_pipeline(), tuning.ELASTIC_NET_GRID, data), data
+    return tuning.grid_table(prep.spark, _grid_pipeline(centred=False), tuning.ELASTIC_NET_GRID, data), data
 
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def train_validation_search(spark: SparkSession, data_dir: str) -> DataFrame:
     u = uniform_hash("tvs", F.col("ID"))
     fit, valid = train.where(u < TVS_RATIO), train.where(u >= TVS_RATIO)
     n_fit = fit.count()
-    results = tuning.candidate_scores(_grid_pipeline(), tuning.ELASTIC_NET_GRID, fit, valid)
+    results = tuning.candidate_scores(_grid_pipeline(centred=False), tuning.ELASTIC_NET_GRID, fit, valid)
     rows = [
         (i + 1, a, r, n_fit, n_pos + n_neg, auc)
         for i, ((a, r), (n_pos, n_neg, auc)) in enumerate(zip(tuning.ELASTIC_NET_GRID, results))
