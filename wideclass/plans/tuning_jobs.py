@@ -101,7 +101,7 @@ def score_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     train = prep.train_folds(0.6, 3)
     if not tuning.both_classes_outside(train):
         return spark.createDataFrame([], CUTOFF_SCHEMA)
-    valid = write_table(tuning.out_of_fold_scores(ridge_unit(), train), prep.path("validation_scores"))
+    valid = write_table(tuning.out_of_fold_scores(ridge_unit(centred=False), train), prep.path("validation_scores"))
     unit = load_kept(spark, ridge_unit_path(spark, data_dir)) or staged_unit(prep)
     test = positive_probability(unit.transform(prep.sides(0.6, vector=False)[1])).select("label", "score")
     test = write_table(test, prep.path("test_scores"))
