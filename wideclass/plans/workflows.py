@@ -112,9 +112,8 @@ def auc_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = shared_split(prep)
     estimators = {name: _estimator(name) for name in MODEL_NAMES}
     for name, mix in (("ridge", 0.0), ("lasso", 1.0)):
-        estimators[name] = models.logistic(
-            "scaled_vec", reg_param=RIDGE_REG, elastic_net=mix, max_iter=RIDGE_MAX_ITER, tol=RIDGE_TOL, penalise_scaled=False
-        )
+        # The same model as on standardised features, but rows that are mostly zero stay so.
+        estimators[name] = models.logistic("vector", reg_param=RIDGE_REG, elastic_net=mix, max_iter=RIDGE_MAX_ITER, tol=RIDGE_TOL)
 
     def scores(name: str) -> DataFrame:
         scored = positive_probability(estimators[name].fit(train).transform(test))
