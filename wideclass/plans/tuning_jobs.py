@@ -13,7 +13,7 @@ from wideclass.plans import tuning
 from wideclass.plans.model_jobs import ridge_unit_path, staged_unit
 from wideclass.plans.prepared import Prepared, prepare_training
 from wideclass.plans.units import CHECKED_IN_REG, load_kept, positive_probability, ridge_unit, standardised_pipeline
-from wideclass.session import write_table
+from wideclass.session import WIDE_ROWS_PER_FILE, write_table
 
 TUNED_RATIO = 0.7
 TVS_RATIO = 0.75
@@ -117,8 +117,8 @@ def projected_sides(prep: Prepared, k: int):
     """Training-side PCA (unscaled) and both sides projected; written to shared storage."""
     train, test = prep.sides(0.6)
     model = feat.fit_pca(train, k, len(prep.names))
-    proj_train = write_table(feat.project(train, model).drop("vector"), prep.path("projected_train"))
-    proj_test = write_table(feat.project(test, model).drop("vector"), prep.path("projected_test"))
+    proj_train = write_table(feat.project(train, model).drop("vector", "features"), prep.path("projected_train"), rows_per_file=WIDE_ROWS_PER_FILE)
+    proj_test = write_table(feat.project(test, model).drop("vector", "features"), prep.path("projected_test"), rows_per_file=WIDE_ROWS_PER_FILE)
     return model, proj_train, proj_test
 
 

@@ -168,7 +168,7 @@ def pca_logistic_workflow(spark: SparkSession, data_dir: str, k: int = 300, weig
     _, proj_train, proj_test = projected_sides(prep, k)
     ratio = balancing_ratio(proj_train)
     ratio_value = ratio.first().ratio
-    train = assign_fold(with_class_weights(proj_train, ratio), 3).withColumn("vector", array_to_vector("projected"))
+    train = assign_fold(with_class_weights(proj_train, ratio), 3).withColumn("vector", array_to_vector("projected")).drop("projected")
     test = proj_test.withColumn("vector", array_to_vector("projected"))
     lr = models.logistic(penalise_scaled=False, reg_param=CHECKED_IN_REG, elastic_net=0.0, weight_col="class_weight" if weighted else None)
     from pyspark.ml import Pipeline
