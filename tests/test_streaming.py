@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 
+from wideclass.plans.units import positive_probability, ridge_unit
 from wideclass.streaming import counts, feed
 from wideclass.streaming.changelog import run_to_end
 
@@ -75,3 +76,23 @@ def test_feed_ingest_applies_corrections_and_removals_across_restarts(spark, tmp
     got = {(r.ID, r.snapshot_at): (r.received_at, r.n_deliveries, r.features) for r in feed.current_feed(spark, log_dir).collect()}
     assert got == {(1, JAN): (day(3), 3, [5.0, 5.0])}
     assert os.path.isdir(ck)
+
+
+def test_feed_scoring_keeps_the_newest_delivery_without_python_workers(spark, tmp_path):
+    landing, log_dir, ck = str(tmp_path / "in"), str(tmp_path / "log"), str(tmp_path / "ck")
+    # Made-up training rows and deliveries.
+    train = spark.createDataFrame([(float(i % 2), [float(i % 2 + i % 3), float(i)]) for i in range(20)], "label double, features array<double>")
+    unit = ridge_unit().fit(train)
+    land(spark, [(1, JAN, day(3), 5.0, 5.0), (2, JAN, day(2), 2.0, 2.0), (3, JAN, day(2), None, 1.0)], FEED_SCHEMA, landing)
+    plans = []
+    for rows in ([(1, JAN, day(1), 9.0, 9.0), (2, JAN, day(4), None, 2.0)], [(3, JAN, day(5), 1.0, 7.0), (1, JAN, day(3), 5.0, 5.0)]):
+        stream = spark.readStream.schema(FEED_SCHEMA).parquet(landing)
+        query = feed.start_feed_scoring(stream, ["a", "b"], unit, log_dir, ck)
+        run_to_end(query)
+        plans.append(query._jsq.explainInternal(False))
+        land(spark, rows, FEED_SCHEMA, landing)
+    run_to_end(feed.start_feed_scoring(spark.readStream.schema(FEED_SCHEMA).parquet(landing), ["a", "b"], unit, log_dir, ck))
+    winners = spark.createDataFrame([(1, [5.0, 5.0]), (3, [1.0, 7.0])], "ID bigint, features array<double>")
+    want = {r.ID: r.score for r in positive_probability(unit.transform(winners)).collect()}
+    assert {r.ID: r.score for r in feed.current_scores(spark, log_dir).collect()} == want
+    assert not any("Pandas" in plan for plan in plans)

@@ -1,23 +1,25 @@
 """Continuous ingest and scoring of the scoring feed.
 
-Deliveries seen are kept by a stateful de-duplication on the delivery key;
-the state per ``(ID, snapshot_at)`` is only the latest ``received_at`` and
-the delivery count. Each batch writes the keys it changed: the new winner,
-or a deletion when the winner has a null feature (so a key whose newest
-delivery is bad disappears even if an older good one was written), or only
-a new count when a late, older delivery arrives.
+The ingest keeps the deliveries seen in a stateful de-duplication on the
+delivery key. Each batch writes, for every key it brings, the newest delivery
+among the new ones and how many they are; the current table takes the newest
+of a key's changes and adds up the counts. A rejected winner (one with a null
+feature) removes its key, even if an older good delivery was written.
+
+The scoring needs no state: deliveries are scored as they arrive, and of a
+key's scores the one of the newest delivery counts, however late it came.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wideclass.plans.feed_jobs import score_feed
+from wideclass.plans.units import positive_probability
 from wideclass.sources.score_feed import FEED_KEY, deliveries
-from wideclass.streaming.changelog import latest_per_key, read_log, write_batch
+from wideclass.streaming.changelog import read_log, write_batch
 
 FEED_CHANGE_SCHEMA = T.StructType(
     [
@@ -27,7 +29,6 @@ FEED_CHANGE_SCHEMA = T.StructType(
         T.StructField("n_deliveries", T.IntegerType()),
         T.StructField("features", T.ArrayType(T.DoubleType())),
         T.StructField("deleted", T.BooleanType()),
-        T.StructField("full", T.BooleanType()),
     ]
 )
 
@@ -35,6 +36,7 @@ SCORE_CHANGE_SCHEMA = T.StructType(
     [
         T.StructField("ID", T.LongType()),
         T.StructField("snapshot_at", T.TimestampType()),
+        T.StructField("received_at", T.TimestampType()),
         T.StructField("score", T.DoubleType()),
         T.StructField("prediction", T.IntegerType()),
         T.StructField("deleted", T.BooleanType()),
@@ -42,100 +44,51 @@ SCORE_CHANGE_SCHEMA = T.StructType(
 )
 
 
-FEED_STATE = "received_us long, n long"
-FEED_FOLD_OUT = (
-    "ID long, snapshot_us long, received_us long, n_deliveries int, features array<double>, deleted boolean, full boolean"
-)
+def newest(rows: DataFrame, *totals: Column) -> DataFrame:
+    """The row received last of each ``(ID, snapshot_at)``, with ``totals`` over all rows of the key."""
+    values = [c for c in rows.columns if c not in (*FEED_KEY, "batch_id")]
+    per_key = rows.groupBy(*FEED_KEY).agg(F.max_by(F.struct(*values), "received_at").alias("_r"), *totals)
+    return per_key.select("*", "_r.*").drop("_r")
 
 
-def feed_winners(stream: DataFrame, feature_cols: list[str]) -> DataFrame:
-    """Streaming changes per key: ``ID, snapshot_at, received_at, n_deliveries,
-    features, deleted, full``.
+def has_null(features: str) -> Column:
+    return F.exists(features, lambda x: x.isNull())
 
-    The state of a key is only its latest ``received_at`` and its delivery
-    count. A batch that brings a newer delivery emits a full change (the new
-    winner's features, or a deletion when one of them is null); a batch that
-    brings only older deliveries emits the new count alone (``full`` false).
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    # Defined here so that the function travels with the task by value and
-    # Python workers need no copy of this package.
-    def fold(key, batches, state):
-        import pandas as pd
-
-        t, n = state.get if state.exists else (None, 0)
-        best = None
-        for rows in batches:  # one at a time: a key may have very many deliveries
-            n += len(rows)
-            newest = rows.loc[rows["received_us"].idxmax()]
-            if t is None or int(newest["received_us"]) > t:
-                t, best = int(newest["received_us"]), newest
-        newer = best is not None
-        state.update((t, n))
-        yield pd.DataFrame(
-            {
-                "ID": [key[0]],
-                "snapshot_us": [key[1]],
-                "received_us": [t if newer else None],
-                "n_deliveries": [n],
-                "features": [list(best["features"]) if newer else None],
-                "deleted": [bool(best["has_null"]) if newer else None],
-                "full": [newer],
-            }
-        )
-
-    rows = (
-        deliveries(stream, feature_cols)
-        .dropDuplicates(["ID", "snapshot_at", "received_at"])
-        .select(
-            "ID",
-            F.unix_micros("snapshot_at").alias("snapshot_us"),
-            F.unix_micros("received_at").alias("received_us"),
-            "features",
-            F.exists("features", lambda x: x.isNull()).alias("has_null"),
-        )
-    )
-    changes = rows.groupBy("ID", "snapshot_us").applyInPandasWithState(
-        fold, FEED_FOLD_OUT, FEED_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    return changes.select(
-        "ID",
-        F.timestamp_micros("snapshot_us").alias("snapshot_at"),
-        F.timestamp_micros("received_us").alias("received_at"),
-        "n_deliveries",
-        "features",
-        "deleted",
-        "full",
-    )
+
+def _start(rows: DataFrame, sink, checkpoint_dir: str, available_now: bool):
+    writer = rows.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def start_feed_ingest(stream: DataFrame, feature_cols: list[str], log_dir: str, checkpoint_dir: str, available_now: bool = True):
     """Start the ingest; changes go to ``log_dir``, progress and state to ``checkpoint_dir``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, log_dir, batch_id)
+        changes = newest(batch, F.count(F.lit(1)).cast("int").alias("n_deliveries"))
+        write_batch(changes.withColumn("deleted", has_null("features")), log_dir, batch_id)
 
-    writer = (
-        feed_winners(stream, feature_cols)
-        .writeStream.outputMode("update")
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    new = deliveries(stream, feature_cols).dropDuplicates([*FEED_KEY, "received_at"])
+    return _start(new, sink, checkpoint_dir, available_now)
 
 
 def current_feed(spark: SparkSession, log_dir: str) -> DataFrame:
-    """The clean feed table as of the last completed batch: the newest full
-    change of each key, with the newest delivery count."""
+    """The clean feed table as of the last completed batch."""
     log = read_log(spark, log_dir, FEED_CHANGE_SCHEMA)
-    winners = latest_per_key(log.where(F.col("full")).drop("n_deliveries"), FEED_KEY)
-    counts = log.groupBy(*FEED_KEY).agg(F.max_by("n_deliveries", "batch_id").alias("n_deliveries"))
-    return (
-        winners.where(~F.col("deleted"))
-        .join(counts, FEED_KEY)
-        .select(*FEED_KEY, "received_at", "n_deliveries", "features")
+    total = F.sum("_n").cast("int").alias("n_deliveries")
+    current = newest(log.withColumnRenamed("n_deliveries", "_n"), total)
+    return current.where(~F.col("deleted")).select(*FEED_KEY, "received_at", "n_deliveries", "features")
+
+
+def scored_deliveries(unit: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Every delivery with its ``score`` and ``prediction``, or ``deleted`` if a feature is null."""
+    deleted = F.col("deleted")
+    filled = rows.withColumn("deleted", has_null("features")).withColumn(
+        "features", F.when(deleted, F.transform("features", lambda x: F.coalesce(x, F.lit(0.0)))).otherwise(F.col("features"))
+    )
+    score = F.when(~deleted, F.col("score"))
+    return positive_probability(unit.transform(filled)).select(
+        *FEED_KEY, "received_at", score.alias("score"), (score > 0.5).cast("int").alias("prediction"), "deleted"
     )
 
 
@@ -149,27 +102,11 @@ def start_feed_scoring(
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.where(F.col("full"))
-        good = batch.where(~F.col("deleted"))
-        scored = score_feed(unit, good).withColumn("deleted", F.lit(False))
-        dropped = batch.where(F.col("deleted")).select(
-            *FEED_KEY,
-            F.lit(None).cast("double").alias("score"),
-            F.lit(None).cast("int").alias("prediction"),
-            F.lit(True).alias("deleted"),
-        )
-        write_batch(scored.unionByName(dropped), log_dir, batch_id)
-
-    writer = (
-        feed_winners(stream, feature_cols)
-        .writeStream.outputMode("update")
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+        write_batch(newest(batch), log_dir, batch_id)
+
+    return _start(scored_deliveries(unit, deliveries(stream, feature_cols)), sink, checkpoint_dir, available_now)
 
 
 def current_scores(spark: SparkSession, log_dir: str) -> DataFrame:
-    latest = latest_per_key(read_log(spark, log_dir, SCORE_CHANGE_SCHEMA), FEED_KEY)
+    latest = newest(read_log(spark, log_dir, SCORE_CHANGE_SCHEMA))
     return latest.where(~F.col("deleted")).select(*FEED_KEY, "score", "prediction")
