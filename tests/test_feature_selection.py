@@ -6,7 +6,7 @@ from wideclass.operators.features import assemble
 from wideclass.operators.selection import redundant_features, screen_features, without_features
 from wideclass.plans import feature_jobs
 from wideclass.plans.prepared import prepare_training
-from wideclass.sources.sparse_lines import read_lines, write_lines
+from wideclass.sources.sparse_lines import LINE_PATTERN, read_lines, write_lines
 
 CLEAN = "ID bigint, label double, features array<double>"
 
@@ -66,3 +66,10 @@ def test_rows_with_nan_are_not_rows_with_null(spark):
     raw = spark.createDataFrame([(1, 2.0, 3), (2, None, 3), (3, math.nan, 3), (4, 1.0, None)], "ID bigint, a double, b int")
     kept = assemble(raw, ["a", "b"], ["ID"], handle_invalid="skip").collect()
     assert sorted(row.ID for row in kept) == [1, 3]
+
+
+def test_reading_sparse_files_checks_each_line_once(spark, tmp_path):
+    folder = str(tmp_path / "lines")
+    write_lines(spark.createDataFrame([(1, 1.0, [0.0, 2.5])], CLEAN), folder)
+    plan = read_lines(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(LINE_PATTERN) == 1

@@ -45,12 +45,18 @@ def _index(entry: Column) -> Column:
 
 
 def tokenised(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Append ``_text`` (trimmed), ``_tokens`` and ``_entries``."""
-    text = F.regexp_replace(F.col(line_col), r"^\s+|\s+$", "")
+    """Append ``_text`` (trimmed) and the numbers of a well-formed line: ``_label``, ``_indices`` (from 1), ``_values``.
+
+    The numbers are read in one cast of the whole line. Doubles hold every
+    allowed index exactly.
+    """
+    numbers = F.split("_text", r"[ \t]+|:").try_cast("array<double>")
     return (
-        lines.withColumn("_text", text)
-        .withColumn("_tokens", F.split(F.col("_text"), r"[ \t]+"))
-        .withColumn("_entries", _entries(F.col("_tokens")))
+        lines.withColumn("_text", F.btrim(F.col(line_col), F.lit(" \t\n\x0b\f\r")))
+        .withColumn("_numbers", numbers)
+        .withColumn("_label", F.col("_numbers")[0])
+        .withColumn("_indices", F.filter("_numbers", lambda _, i: i % 2 == 1))
+        .withColumn("_values", F.filter("_numbers", lambda _, i: (i % 2 == 0) & (i > 0)))
     )
 
 
@@ -64,11 +70,10 @@ def _finite(text: Column) -> Column:
     return ~F.coalesce(F.abs(v) == F.lit(float("inf")), F.lit(False))
 
 
-def reason(tok: DataFrame) -> Column:
-    """The first broken rule of a tokenised line, or null for a valid one."""
-    text, tokens, entries = F.col("_text"), F.col("_tokens"), F.col("_entries")
-    label = tokens[0]
-    label_ok = _is_number(label) & F.coalesce(label.cast("double").isin(0.0, 1.0), F.lit(False))
+def _malformed(text: Column) -> Column:
+    """The first broken rule of a line, found entry by entry; null if there is none."""
+    tokens = F.split(text, r"[ \t]+")
+    entries = _entries(tokens)
     bad_entry = F.exists(
         entries,
         lambda e: ~(
@@ -77,7 +82,6 @@ def reason(tok: DataFrame) -> Column:
             & F.coalesce(_finite(_value_text(e)), F.lit(False))
         ),
     )
-    overflow = F.exists(entries, lambda e: ~_finite(_value_text(e)))
     bad_index = F.exists(
         entries,
         lambda e: ~(
@@ -85,28 +89,29 @@ def reason(tok: DataFrame) -> Column:
             & F.coalesce(_index(e).between(1, MAX_INDEX), F.lit(False))
         ),
     )
-    idx = F.transform(entries, _index)
-    n = F.size(idx)
-    unsorted = F.exists(
-        F.zip_with(F.slice(idx, 2, F.greatest(n - 1, F.lit(0))), F.slice(idx, 1, F.greatest(n - 1, F.lit(0))), lambda a, b: a <= b),
-        lambda x: x,
-    )
+    return F.when(bad_entry, F.lit("bad_entry")).when(bad_index, F.lit("bad_index"))
+
+
+def reason() -> Column:
+    """The first broken rule of a tokenised line, or null for a valid one."""
+    text, indices, values = F.col("_text"), F.col("_indices"), F.col("_values")
+    label = F.substring_index(F.translate(text, "\t", " "), " ", 1)
+    label_ok = _is_number(label) & F.coalesce(label.try_cast("double").isin(0.0, 1.0), F.lit(False))
+    infinite = F.array_contains(values, float("inf")) | F.array_contains(values, float("-inf"))
+    unsorted = F.when(F.sort_array(F.array_distinct(indices)) != indices, F.lit("unsorted_index"))
     # Lines matching the whole-line pattern skip the per-entry rules; only
-    # their index range and order are left to check.
-    idx_out_of_range = F.exists(idx, lambda i: i.isNull() | (i < 1) | (i > MAX_INDEX))
+    # their range and order are left to check.
     return (
         F.when(text == "", F.lit("empty"))
         .when(text.startswith("#"), F.lit("comment"))
         .when(~label_ok, F.lit("bad_label"))
         .when(
             text.rlike(LINE_PATTERN),
-            F.when(overflow, F.lit("bad_entry"))
-            .when(idx_out_of_range, F.lit("bad_index"))
-            .when(unsorted, F.lit("unsorted_index")),
+            F.when(infinite, F.lit("bad_entry"))
+            .when((F.array_min(indices) < 1) | (F.array_max(indices) > MAX_INDEX), F.lit("bad_index"))
+            .otherwise(unsorted),
         )
-        .when(bad_entry, F.lit("bad_entry"))
-        .when(bad_index, F.lit("bad_index"))
-        .when(unsorted, F.lit("unsorted_index"))
+        .otherwise(F.coalesce(_malformed(text), unsorted))
     )
 
 
@@ -116,16 +121,16 @@ LINE_ORIGIN = ("line_id", "file_name", "line_no")
 def checked_lines(lines: DataFrame, keep: tuple[str, ...] = LINE_ORIGIN) -> DataFrame:
     """Every line with ``reason`` (null when valid) and, for valid lines,
     ``label``, ``indices`` (0-based) and ``values``, from one projection."""
-    tok = tokenised(lines)
     valid = F.col("reason").isNull()
     return (
-        tok.withColumn("reason", reason(tok))
+        tokenised(lines)
+        .withColumn("reason", reason())
         .select(
             *keep,
             "reason",
-            F.when(valid, F.col("_tokens")[0].cast("double")).alias("label"),
-            F.when(valid, F.transform("_entries", lambda e: (_index(e).cast("int") - 1))).alias("indices"),
-            F.when(valid, F.transform("_entries", lambda e: _value_text(e).cast("double"))).alias("values"),
+            F.when(valid, F.col("_label")).alias("label"),
+            F.when(valid, F.transform("_indices", lambda i: i.cast("int") - 1)).alias("indices"),
+            F.when(valid, F.col("_values")).alias("values"),
         )
     )
 
@@ -149,9 +154,8 @@ def write_lines(rows: DataFrame, path: str) -> None:
 
     Rows with a NaN or infinite feature have no such line and are left out.
     """
-    odd = (float("nan"), float("inf"), float("-inf"))
-    finite = ~F.exists("features", lambda value: value.isin(*odd))
-    rows.where(finite).select(labelled_line(F.col("label"), F.col("features")).alias("value")).write.text(path)
+    nan, inf, minus_inf = (F.array_contains("features", float(odd)) for odd in ("nan", "inf", "-inf"))
+    rows.where(~(nan | inf | minus_inf)).select(labelled_line(F.col("label"), F.col("features")).alias("value")).write.text(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -160,7 +164,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     Indices become 0-based. Malformed lines are left out.
     """
     checked = checked_lines(spark.read.text(path).withColumnRenamed("value", "line"), keep=())
-    return checked.where(F.col("reason").isNull()).select("label", "indices", "values")
+    # A filter would be moved below the parsing and repeat it; a null array just gives no row.
+    row = F.struct("label", "indices", "values")
+    return checked.select(F.inline(F.when(F.col("reason").isNull(), F.array(row))))
 
 
 def with_width(parsed: DataFrame) -> DataFrame:
