@@ -1,8 +1,10 @@
 import numpy as np
 import pytest
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from wideclass import session
+from wideclass.operators.features import fit_scaler, packed_vectors, with_vector
 from wideclass.plans import prepared
 from wideclass.plans.units import positive_probability, ridge_unit
 
@@ -29,3 +31,11 @@ def test_scores_do_not_depend_on_centring(spark):
     zeros = sparse.where(F.element_at("features", 1) == 0).select("scaled_vec").first().scaled_vec
     assert zeros[0] == 0
     assert [r.score for r in sparse.collect()] == pytest.approx([r.score for r in centred.collect()], abs=1e-8)
+
+
+def test_packed_vectors_hold_only_what_is_not_zero(spark):
+    rows = spark.createDataFrame([(1.0, [0.0] * 9 + [2.0]), (0.0, [1.0, float("nan")] * 5)], "label double, features array<double>")
+    scaled = fit_scaler(with_vector(rows), with_mean=False).transform(with_vector(rows))
+    packed = packed_vectors(scaled, "scaled_vec")
+    assert packed.columns == ["label", "scaled_vec"] and packed.count() == 2
+    assert isinstance(packed.where("label = 1").first().scaled_vec, SparseVector)

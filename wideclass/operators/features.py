@@ -27,6 +27,12 @@ def with_vector(df: DataFrame, array_col: str = "features", out: str = "vector")
     return df.withColumn(out, array_to_vector(F.col(array_col)))
 
 
+def packed_vectors(df: DataFrame, vector_col: str, label: str = "label") -> DataFrame:
+    """Only the label and the vector, which is stored sparsely where that is smaller."""
+    packer = VectorAssembler(inputCols=[vector_col], outputCol="_packed", handleInvalid="keep")
+    return packer.transform(df).select(label, F.col("_packed").alias(vector_col))
+
+
 def fit_scaler(train: DataFrame, vector_col: str = "vector", out: str = "scaled_vec", with_mean: bool = True) -> StandardScalerModel:
     """Learn per-feature mean and sample (n - 1) standard deviation."""
     return StandardScaler(inputCol=vector_col, outputCol=out, withMean=with_mean, withStd=True).fit(train)

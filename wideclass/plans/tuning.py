@@ -16,8 +16,10 @@ from pyspark.ml import Pipeline
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from wideclass.operators.evaluation import ExactAUCEvaluator
+from wideclass.operators.features import packed_vectors
 from wideclass.operators.metrics import exact_auc, score_of
 
 PARALLELISM = 4
@@ -107,13 +109,20 @@ def candidate_scores(pipeline: Pipeline, grid: list[tuple[float, float]], fit: D
     """(n_pos, n_neg, auc) on ``valid`` of each candidate fitted on ``fit``.
 
     The stages before the classifier do not depend on the candidate, so they
-    are fitted once for all.
+    are fitted and applied once for all, and their rows kept on disk.
     """
     *preparation, classifier = pipeline.getStages()
     prepared = Pipeline(stages=preparation).fit(fit)
-    fit, valid = prepared.transform(fit), prepared.transform(valid)
-    maps = grid_maps(pipeline, grid)
-    return run_parallel([lambda m=m: holdout_auc(classifier.fit(fit, m), valid) for m in maps])
+    features = classifier.getFeaturesCol()
+    sides = [packed_vectors(prepared.transform(side), features).persist(StorageLevel.DISK_ONLY) for side in (fit, valid)]
+    try:
+        for side in sides:
+            side.count()  # or every candidate would start to prepare the rows
+        maps = grid_maps(pipeline, grid)
+        return run_parallel([lambda m=m: holdout_auc(classifier.fit(sides[0], m), sides[1]) for m in maps])
+    finally:
+        for side in sides:
+            side.unpersist()
 
 
 def grid_table(
