@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wideclass import session
 from wideclass.operators.features import fit_scaler, packed_vectors, with_vector
-from wideclass.plans import prepared
+from wideclass.plans import prepared, workflows
 from wideclass.plans.units import positive_probability, ridge_unit
 
 
@@ -39,3 +39,19 @@ def test_packed_vectors_hold_only_what_is_not_zero(spark):
     packed = packed_vectors(scaled, "scaled_vec")
     assert packed.columns == ["label", "scaled_vec"] and packed.count() == 2
     assert isinstance(packed.where("label = 1").first().scaled_vec, SparseVector)
+
+
+def test_no_task_of_a_shared_split_holds_too_many_rows(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(session, "WIDE_ROWS_PER_TASK", 20)
+    prep = prepared.prepare_training(spark, sf0001, "test_shared_split")
+    train, test = workflows.shared_split(prep)
+    assert train.count() + test.count() == prep.clean.count()
+    tasks = train.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 1 and max(row["count"] for row in tasks) <= 40
+
+
+def test_shared_split_keeps_zeros_sparse_and_values_whole(spark, sf0001):
+    prep = prepared.prepare_training(spark, sf0001, "test_shared_split")
+    train, test = workflows.shared_split(prep)
+    rows = train.unionByName(test).join(prep.clean.select("ID", "features"), "ID").select("vector", "features").collect()
+    assert rows and all(isinstance(row.vector, SparseVector) and list(row.vector.toArray()) == row.features for row in rows)

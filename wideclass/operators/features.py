@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import PCA, PCAModel, StandardScaler, StandardScalerModel, VectorAssembler
+from pyspark.ml.feature import PCA, PCAModel, StandardScaler, StandardScalerModel, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,13 @@ def with_vector(df: DataFrame, array_col: str = "features", out: str = "vector")
     return df.withColumn(out, array_to_vector(F.col(array_col)))
 
 
+def sparse_vectors(df: DataFrame, size: int, array_col: str = "features", out: str = "vector") -> DataFrame:
+    """Replace the arrays of ``size`` doubles by vectors that are sparse where that is smaller."""
+    dense = with_vector(df, array_col, "_dense").drop(array_col)
+    sized = VectorSizeHint(inputCol="_dense", size=size, handleInvalid="optimistic").transform(dense)
+    return VectorAssembler(inputCols=["_dense"], outputCol=out, handleInvalid="keep").transform(sized).drop("_dense")
+
+
 def packed_vectors(df: DataFrame, vector_col: str, label: str = "label") -> DataFrame:
     """Only the label and the vector, which is stored sparsely where that is smaller."""
     packer = VectorAssembler(inputCols=[vector_col], outputCol="_packed", handleInvalid="keep")

@@ -17,7 +17,7 @@ from wideclass.plans import tuning
 from wideclass.plans.prepared import Prepared, prepare_training
 from wideclass.plans.tuning_jobs import TUNED_RATIO, projected_sides, winner_model
 from wideclass.plans.units import CHECKED_IN_REG, RIDGE_MAX_ITER, RIDGE_REG, RIDGE_TOL, positive_probability
-from wideclass.session import WIDE_ROWS_PER_FILE, write_table
+from wideclass.session import WIDE_ROWS_PER_FILE, spread_rows, write_table
 
 HOLDOUT_SCHEMA = "model string, n_train bigint, n_test bigint, auc double"
 METRIC_SCHEMA = "metric string, value double"
@@ -45,14 +45,17 @@ def _estimator(name: str):
 
 
 def shared_split(prep: Prepared) -> tuple[DataFrame, DataFrame]:
-    """Both sides with raw and standardised vectors, written once for all fits.
+    """Both sides with raw and standardised vectors, from one table for all fits.
 
-    The scaler is fitted on the training side only.
+    The table holds the raw vectors, which are mostly zero and so quickly
+    written and read; they are standardised as they are read. The scaler is
+    fitted on the training side only.
     """
-    rows = feat.with_vector(prep.with_side(0.6))
-    scaler = feat.fit_scaler(rows.where(F.col("side") == "train"))
-    table = write_table(scaler.transform(rows).drop("features"), prep.path("shared_split"), rows_per_file=WIDE_ROWS_PER_FILE)
-    return table.where(F.col("side") == "train"), table.where(F.col("side") == "test")
+    rows = feat.sparse_vectors(prep.with_side(0.6), len(prep.names))
+    table = write_table(rows, prep.path("shared_split"), rows_per_file=WIDE_ROWS_PER_FILE)
+    train, test = table.where(F.col("side") == "train"), table.where(F.col("side") == "test")
+    scaler = feat.fit_scaler(train)
+    return scaler.transform(spread_rows(train)), scaler.transform(test)
 
 
 def _holdout(name: str, train: DataFrame, test: DataFrame, n_train: int) -> tuple:

@@ -43,6 +43,8 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 # Rows of a few hundred features shrink to a tenth or less in Parquet, so tasks
 # of a usual file size would hold over a gigabyte of them once they are read.
 WIDE_ROWS_PER_FILE = 8192
+# Tree learners keep several kilobytes for each such row of a task.
+WIDE_ROWS_PER_TASK = 32768
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, rows_per_file: int = 0) -> DataFrame:
@@ -62,6 +64,15 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def spread_rows(df: DataFrame, key: str = "ID") -> DataFrame:
+    """``df`` in as many tasks as it needs for some ``WIDE_ROWS_PER_TASK`` rows in each.
+
+    A table that has enough tasks stays as it is. ``key`` must have few equal values.
+    """
+    tasks = -(-df.count() // WIDE_ROWS_PER_TASK)
+    return df.repartition(tasks, key) if tasks > df.rdd.getNumPartitions() else df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from ``data_dir``."""
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
