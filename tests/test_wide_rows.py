@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wideclass import session
 from wideclass.operators.features import fit_scaler, packed_vectors, with_vector
-from wideclass.plans import prepared, workflows
+from wideclass.plans import prepared, tuning_jobs, workflows
 from wideclass.plans.units import positive_probability, ridge_unit
 
 
@@ -55,3 +55,13 @@ def test_shared_split_keeps_zeros_sparse_and_values_whole(spark, sf0001):
     train, test = workflows.shared_split(prep)
     rows = train.unionByName(test).join(prep.clean.select("ID", "features"), "ID").select("vector", "features").collect()
     assert rows and all(isinstance(row.vector, SparseVector) and list(row.vector.toArray()) == row.features for row in rows)
+
+
+def test_candidates_are_compared_on_packed_rows(spark, sf0001, monkeypatch):
+    seen = []
+    monkeypatch.setattr(tuning_jobs.tuning, "grid_table", lambda spark, pipeline, grid, data: seen.append(data))
+    prep = prepared.prepare_training(spark, sf0001, "test_packed_folds")
+    _, data = tuning_jobs._tuned(prep)
+    rows = seen[0].join(data.select("ID", "features", F.col("fold").alias("own")), "ID").collect()
+    assert len(rows) == data.count() > 0
+    assert all(isinstance(r.vector, SparseVector) and list(r.vector.toArray()) == r.features and r.fold == r.own for r in rows)

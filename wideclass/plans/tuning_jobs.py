@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,9 +41,14 @@ def _grid_pipeline(centred: bool = True):
 
 
 def _tuned(prep: Prepared) -> tuple[DataFrame, DataFrame]:
-    """(grid rows, training side with folds)."""
+    """(grid rows, training side with folds).
+
+    The folds are read many times, so their mostly-zero rows are packed once.
+    """
     data = prep.train_folds(TUNED_RATIO, 3)
-    return tuning.grid_table(prep.spark, _grid_pipeline(centred=False), tuning.ELASTIC_NET_GRID, data), data
+    packed = write_table(feat.sparse_vectors(data, len(prep.names)), prep.path("packed_folds"), rows_per_file=WIDE_ROWS_PER_FILE)
+    _, *stages = _grid_pipeline(centred=False).getStages()  # the rows are vectors already
+    return tuning.grid_table(prep.spark, Pipeline(stages=stages), tuning.ELASTIC_NET_GRID, packed), data
 
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
