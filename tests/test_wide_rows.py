@@ -50,6 +50,26 @@ def test_no_task_of_a_shared_split_holds_too_many_rows(spark, sf0001, monkeypatc
     assert len(tasks) > 1 and max(row["count"] for row in tasks) <= 40
 
 
+def test_fits_do_not_shuffle_the_shared_split_again(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(session, "WIDE_ROWS_PER_TASK", 20)
+    train, _ = workflows.shared_split(prepared.prepare_training(spark, sf0001, "test_shared_split"))
+    assert train.rdd.getNumPartitions() > 1
+    assert "Exchange" not in train._jdf.queryExecution().executedPlan().toString()
+
+
+def test_all_models_score_the_rows_in_one_pass(spark, tmp_path):
+    rng = np.random.default_rng(6)
+    rows = [(i, float(i % 3 == 0), [float(v) for v in rng.normal(i % 3, 1, 4)]) for i in range(90)]
+    data = with_vector(spark.createDataFrame(rows, "ID bigint, label double, features array<double>"))
+    table = session.write_table(fit_scaler(data).transform(data), str(tmp_path / "rows"))
+    fitted = {name: workflows._estimator(name).fit(table) for name in workflows.MODEL_NAMES}
+    scored = workflows.scores_by_model(fitted, table)
+    assert scored._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    got = {(r.model, r.ID): (r.label, r.score) for r in scored.collect()}
+    own = {(n, r.ID): (r.label, r.score) for n, m in fitted.items() for r in positive_probability(m.transform(table)).collect()}
+    assert got == own and len(got) == 90 * len(fitted)
+
+
 def test_shared_split_keeps_zeros_sparse_and_values_whole(spark, sf0001):
     prep = prepared.prepare_training(spark, sf0001, "test_shared_split")
     train, test = workflows.shared_split(prep)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,20 +42,32 @@ def _estimator(name: str):
     raise ValueError(name)
 
 
-def shared_split(prep: Prepared) -> tuple[DataFrame, DataFrame]:
-    """Both sides with raw and standardised vectors, from one table for all fits.
+def split_table(prep: Prepared) -> DataFrame:
+    """The clean rows with their ``side``, written once for all fits.
 
     The table holds the raw vectors, which are mostly zero and so quickly
-    written and read; they are standardised as they are read. The scaler is
-    fitted on the training side only.
+    written and read.
     """
     rows = feat.sparse_vectors(prep.with_side(0.6), len(prep.names))
-    table = write_table(rows, prep.path("shared_split"), rows_per_file=WIDE_ROWS_PER_FILE)
+    return write_table(rows, prep.path("shared_split"), rows_per_file=WIDE_ROWS_PER_FILE)
+
+
+def standardised_sides(table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a split table with raw and standardised vectors.
+
+    The vectors are standardised as they are read. The scaler is fitted on the
+    training side only.
+    """
     train, test = table.where(F.col("side") == "train"), table.where(F.col("side") == "test")
     scaler = feat.fit_scaler(train)
     return scaler.transform(spread_rows(train)), scaler.transform(test)
 
 
+def shared_split(prep: Prepared) -> tuple[DataFrame, DataFrame]:
+    """Both sides with raw and standardised vectors, from one table for all fits."""
+    return standardised_sides(split_table(prep))
+
+
 def _holdout(name: str, train: DataFrame, test: DataFrame, n_train: int) -> tuple:
     model = _estimator(name).fit(train)
     n_pos, n_neg, auc = tuning.holdout_auc(model, test)
@@ -66,8 +76,7 @@ def _holdout(name: str, train: DataFrame, test: DataFrame, n_train: int) -> tupl
 
 def holdout(spark: SparkSession, data_dir: str, names: list[str], job: str) -> DataFrame:
     """Fit the named classifiers side by side on one shared split and report their holdout AUC."""
-    prep = prepare_training(spark, data_dir, job)
-    train, test = shared_split(prep)
+    train, test = shared_split(prepare_training(spark, data_dir, job, written=False))
     n_train = train.count()
     rows = tuning.run_parallel([lambda n=n: _holdout(n, train, test, n_train) for n in names], parallelism=len(names))
     return spark.createDataFrame(rows, HOLDOUT_SCHEMA)
@@ -103,26 +112,31 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout(spark, data_dir, MODEL_NAMES, "compare_models")
 
 
+def scores_by_model(fitted: dict, rows: DataFrame) -> DataFrame:
+    """``model, ID, label, score`` for each fitted classifier and row, from one pass over ``rows``."""
+    for name, model in fitted.items():
+        rows = positive_probability(model.transform(rows), f"score_{name}").drop("rawPrediction", "probability", "prediction")
+    each = [F.struct(F.lit(name).alias("model"), F.col(f"score_{name}").alias("score")) for name in fitted]
+    return rows.select("ID", "label", F.inline(F.array(*each))).select("model", "ID", "label", "score")
+
+
 def auc_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which classifiers really rank better: every pair's difference in holdout AUC with its interval.
 
     Compares the five classifiers, ridge and lasso on the shared split. No rows
     when the training side lacks a class.
     """
-    prep = prepare_training(spark, data_dir, "auc_differences")
-    if prep.train_side(vector=False).select("label").distinct().count() < 2:
+    prep = prepare_training(spark, data_dir, "auc_differences", written=False)
+    table = split_table(prep)
+    if table.where(F.col("side") == "train").select("label").distinct().count() < 2:
         return spark.createDataFrame([], DIFFERENCE_SCHEMA)
-    train, test = shared_split(prep)
+    train, test = standardised_sides(table)
     estimators = {name: _estimator(name) for name in MODEL_NAMES}
     for name, mix in (("ridge", 0.0), ("lasso", 1.0)):
         # The same model as on standardised features, but rows that are mostly zero stay so.
         estimators[name] = models.logistic("vector", reg_param=RIDGE_REG, elastic_net=mix, max_iter=RIDGE_MAX_ITER, tol=RIDGE_TOL)
-
-    def scores(name: str) -> DataFrame:
-        scored = positive_probability(estimators[name].fit(train).transform(test))
-        return scored.select(F.lit(name).alias("model"), "ID", "label", "score")
-
-    scored = functools.reduce(DataFrame.unionByName, tuning.run_parallel([lambda n=n: scores(n) for n in estimators]))
+    fitted = tuning.run_parallel([lambda e=e: e.fit(train) for e in estimators.values()])
+    scored = scores_by_model(dict(zip(estimators, fitted)), test)
     return compare_rankings(write_table(scored, prep.path("test_scores")), list(estimators))
 
 

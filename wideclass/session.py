@@ -67,10 +67,15 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 def spread_rows(df: DataFrame, key: str = "ID") -> DataFrame:
     """``df`` in as many tasks as it needs for some ``WIDE_ROWS_PER_TASK`` rows in each.
 
-    A table that has enough tasks stays as it is. ``key`` must have few equal values.
+    A table that has enough tasks stays as it is. Otherwise the rows are dealt
+    out by ``key`` once and kept in the checkpoint folder, so that the many
+    passes of a fit do not shuffle them again. ``key`` must have few equal values.
     """
     tasks = -(-df.count() // WIDE_ROWS_PER_TASK)
-    return df.repartition(tasks, key) if tasks > df.rdd.getNumPartitions() else df
+    if tasks <= df.rdd.getNumPartitions():
+        return df
+    shared_root(df.sparkSession)
+    return df.repartition(tasks, key).checkpoint()
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
